@@ -52,7 +52,7 @@ def _typed(raw: DataFrame) -> DataFrame:
     exprs = []
     for name, dtype in raw.dtypes:
         if name == "Timestamp":
-            exprs.append(F.col("Timestamp"))
+            exprs.append(F.col("Timestamp").alias("_ts_text"))
             exprs.append(parse_event_time("Timestamp").alias("timestamp"))
         elif dtype in ("double", "float"):
             exprs.append(nan_to_null(name).cast("double").alias(name))
@@ -63,7 +63,7 @@ def _typed(raw: DataFrame) -> DataFrame:
 
 def quarantine_reason() -> F.Column:
     """Why a row cannot be used, or null when it can."""
-    ts_text = F.col("Timestamp")
+    ts_text = F.col("_ts_text")
     return (
         F.when(F.col("bridge_id").isNull(), F.lit("missing_bridge"))
         .when(ts_text.isNull() | (F.trim(ts_text) == ""), F.lit("missing_time"))
@@ -81,7 +81,7 @@ def split_telemetry(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, Dat
     typed = _typed(raw).withColumn("_reason", quarantine_reason())
     clean = typed.filter(F.col("_reason").isNull()).select(*CLEAN_COLUMNS)
     quarantine = typed.filter(F.col("_reason").isNotNull()).select(
-        "record_id", "bridge_id", "Timestamp", "received_at", F.col("_reason").alias("reason")
+        "record_id", "bridge_id", F.col("_ts_text").alias("Timestamp"), "received_at", F.col("_reason").alias("reason")
     )
     if dedupe:
         clean = clean.dropDuplicates(["record_id"])
