@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spanwatch import config
 from spanwatch.functions.columns import frame_date, is_image_file
@@ -35,31 +38,28 @@ def with_scalar(arr: str | Column, scalar: Column, fn) -> Column:
     return F.zip_with(a, F.array_repeat(scalar, F.size(a)), fn)
 
 
+def grey_batch(pixels: pd.Series, channels: pd.Series) -> pd.Series:
+    """Grey values of a batch of frames: mean of the first three channel bytes (or the only one) / 255."""
+    out = []
+    for buf, c in zip(pixels, channels):
+        if buf is None or c is None or pd.isna(c) or int(c) < 1 or len(buf) % int(c):
+            out.append(None)
+            continue
+        c = int(c)
+        a = np.frombuffer(buf, dtype=np.uint8).reshape(-1, c)
+        k = min(3, c)
+        out.append(a[:, :k].astype(np.float64).sum(axis=1) / float(k) / 255.0)
+    return pd.Series(out)
+
+
 def with_grey(df: DataFrame, pixels: str = "pixels", channels: str = "n_channels", out: str = "grey") -> DataFrame:
     """Add the array of grey values of each frame's packed 8-bit bytes, row by row.
 
-    Grey is the mean of the first three channel bytes (or of the channels
-    there are) divided by 255; alpha is ignored.  The blob is split once into
-    its bytes (via its hex text) and the grey array indexes into them, so the
-    work per frame is linear and stays in the JVM.
+    Unpacking bytes has no Spark expression, so a pandas UDF does it with NumPy
+    on Arrow batches of frames; everything after it is Spark array functions.
     """
-    as_bytes = F.transform(F.split(F.hex(pixels), "(?<=\\G..)"), lambda x: F.conv(x, 16, 10).cast("double"))
-    c = F.col(channels)
-    k = F.least(c, F.lit(3))
-    n = (F.octet_length(pixels) / c).cast("int")
-
-    def grey(i: Column) -> Column:
-        b0 = F.element_at("_bytes", i * c + 1)
-        b1 = F.element_at("_bytes", i * c + 2)
-        b2 = F.element_at("_bytes", i * c + 3)
-        mean = F.when(k == 1, b0).when(k == 2, (b0 + b1) / F.lit(2.0)).otherwise((b0 + b1 + b2) / F.lit(3.0))
-        return mean / F.lit(255.0)
-
-    return (
-        df.withColumn("_bytes", as_bytes)
-        .withColumn(out, F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), grey)))
-        .drop("_bytes")
-    )
+    udf = F.pandas_udf(grey_batch, T.ArrayType(T.DoubleType()))
+    return df.withColumn(out, udf(F.col(pixels), F.col(channels)))
 
 
 def frame_files(raw: DataFrame) -> DataFrame:
