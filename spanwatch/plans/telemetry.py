@@ -40,12 +40,19 @@ def telemetry_ingest(spark: SparkSession, tables: str, out_dir: str | None = Non
 
 
 def rule_label(
+    available: list[str] | None = None,
     anomaly_cut: float = config.ANOMALY_SCORE_CUT,
     failure_cut: float = config.FAILURE_PROBABILITY_CUT,
 ) -> Column:
-    """1 when an alert is raised, the provider score or failure probability is high, or flood and wind coincide."""
+    """1 when an alert is raised, the provider score or failure probability is high, or flood and wind coincide.
+
+    A null input counts as 0; so does an input column the feed lacks, when
+    ``available`` lists the feed's columns.
+    """
 
     def v(c: str) -> Column:
+        if available is not None and c not in available:
+            return F.lit(0.0)
         return F.coalesce(F.col(c), F.lit(0.0))
 
     hit = (
@@ -58,7 +65,8 @@ def rule_label(
 
 
 def labelled(clean: DataFrame) -> DataFrame:
-    return clean.withColumn("label", rule_label())
+    """Clean records with the rule label."""
+    return clean.withColumn("label", rule_label(clean.columns))
 
 
 def telemetry_rule_label(spark: SparkSession, tables: str) -> DataFrame:

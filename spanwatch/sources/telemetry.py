@@ -79,7 +79,7 @@ def split_telemetry(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, Dat
     kept; the de-duplication aggregates map-side before the shuffle.
     """
     typed = _typed(raw).withColumn("_reason", quarantine_reason())
-    clean = typed.filter(F.col("_reason").isNull()).select(*CLEAN_COLUMNS)
+    clean = typed.filter(F.col("_reason").isNull()).select(*[c for c in CLEAN_COLUMNS if c in typed.columns])
     quarantine = typed.filter(F.col("_reason").isNotNull()).select(
         "record_id", "bridge_id", F.col("_ts_text").alias("Timestamp"), "received_at", F.col("_reason").alias("reason")
     )
