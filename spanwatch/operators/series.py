@@ -2,18 +2,20 @@
 
 A plain ``Window.partitionBy(key).orderBy(ts)`` puts every row of a key into one
 task, so a bridge holding a third of the rows would stall the job.  Instead the
-rows of each key are numbered in order and cut into chunks of at most
-``chunk_rows`` consecutive rows:
-
-1. Rows are counted per (key, time bucket); a running sum over the small count
-   table gives each bucket's first position.  Buckets follow the order, so the
-   position of a row is its bucket start plus its rank inside the bucket.
-2. ``chunk = position div chunk_rows``.  Windows run per (key, chunk).
-3. Row frames that look back ``k`` rows get a halo: the last ``k`` rows of each
-   chunk are copied into the next one and dropped after the window.
-4. Running values that reach back further than a chunk (last non-null value,
+rows of each key are cut into chunks of consecutive rows:
+
+1. Rows are counted per (key, time bucket).  A running sum over that small
+   table gives each bucket's first position, and consecutive buckets are
+   grouped into chunks of about ``chunk_rows`` rows (a chunk never splits a
+   bucket).  One shuffle by (key, chunk) then numbers every row and serves all
+   later windows on the chunk.
+2. Running values that reach back further than a chunk (last non-null value,
    next non-null value) are finished with a carry: a one-row-per-chunk summary,
-   a running value over the chunk summaries, and a join back on (key, chunk).
+   a running value over the chunk summaries, and a join back on (key, chunk)
+   that keeps the existing partitioning.
+3. Row frames that look back ``k`` rows run on fixed blocks of ``chunk_rows``
+   positions; the last ``k`` rows of each block are copied into the next one
+   and dropped after the window.
 
 Only the count and summary tables are grouped by key alone, and they hold one
 row per bucket or chunk.  The chunk and bucket sizes are read from the session
@@ -33,6 +35,7 @@ POS = "_pos"
 CHUNK = "_chunk"
 HALO = "_halo"
 BUCKET = "_bucket"
+BLOCK = "_block"
 
 DEFAULT_CHUNK_ROWS = 1_000_000
 DEFAULT_BUCKET_SECONDS = 3600
@@ -53,20 +56,37 @@ def time_bucket(ts: str | Column, seconds: int) -> Column:
     return F.coalesce(b, F.lit(_NULL_BUCKET).cast("long"))
 
 
-def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column) -> DataFrame:
+def with_positions(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    bucket: Column,
+    chunk_rows: int | None = None,
+) -> DataFrame:
     """Add ``_pos``, the 0-based position of each row within its key in ``order``.
 
     ``bucket`` must not decrease along ``order`` (for example a time bucket of
-    the first order column).  Keys must not be null.
+    the first order column).  Keys must not be null.  With ``chunk_rows`` the
+    rows also get ``_chunk``: consecutive buckets grouped into chunks of about
+    that many rows, and the numbering runs per (key, chunk).
     """
     keys = list(keys)
     b = df.withColumn(BUCKET, bucket)
     counts = b.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     run = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, 0)
     starts = counts.select(*keys, BUCKET, (F.sum("_n").over(run) - F.col("_n")).alias("_start"))
-    joined = b.join(starts, [*keys, BUCKET])
-    rank = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    return joined.withColumn(POS, F.col("_start") + F.row_number().over(rank) - 1).drop("_start", BUCKET)
+    group = [*keys, BUCKET]
+    if chunk_rows:
+        starts = starts.withColumn(CHUNK, F.floor(F.col("_start") / F.lit(chunk_rows)).cast("long"))
+        first = Window.partitionBy(*keys, CHUNK)
+        starts = starts.withColumn("_cstart", F.min("_start").over(first))
+        group = [*keys, CHUNK]
+        joined = b.join(starts.select(*keys, BUCKET, CHUNK, F.col("_cstart").alias("_start")), [*keys, BUCKET])
+    else:
+        joined = b.join(starts, [*keys, BUCKET])
+    rank = Window.partitionBy(*group).orderBy(*order)
+    out = joined.withColumn(POS, F.col("_start") + F.row_number().over(rank) - 1).drop("_start")
+    return out.drop(BUCKET)
 
 
 class Series:
@@ -101,18 +121,15 @@ class Series:
                 raise ValueError("give a time column or a bucket expression")
             seconds = _conf_int(df, "spanwatch.series.bucketSeconds", DEFAULT_BUCKET_SECONDS)
             bucket = time_bucket(ts, seconds)
-        c = self.chunk_rows
-        self.df = with_positions(df, self.keys, order, bucket).withColumn(
-            CHUNK, F.floor(F.col(POS) / F.lit(c)).cast("long")
-        )
+        self.df = with_positions(df, self.keys, order, bucket, self.chunk_rows)
 
     def _with(self, df: DataFrame) -> "Series":
         return Series(df, self.keys, [], lookback=self.lookback, chunk_rows=self.chunk_rows, _prepared=df)
 
     @property
     def window(self) -> Window:
-        """Window over a chunk in series order."""
-        return Window.partitionBy(*self.keys, CHUNK).orderBy(POS)
+        """Window over a fixed block of positions in series order, for row frames and lags."""
+        return Window.partitionBy(*self.keys, BLOCK).orderBy(POS)
 
     def rows(self, preceding: int) -> Window:
         """Frame of this row and ``preceding`` rows before it."""
@@ -177,15 +194,16 @@ class Series:
         for the window and dropped afterwards, so frames see across chunk edges.
         """
         c = self.chunk_rows
-        df = self.df.withColumn(HALO, F.lit(False))
+        blocks = self.df.withColumn(BLOCK, F.floor(F.col(POS) / F.lit(c)).cast("long"))
+        df = blocks.withColumn(HALO, F.lit(False))
         if self.lookback > 0:
             halo = (
-                self.df.filter(F.pmod(F.col(POS), F.lit(c)) >= F.lit(c - self.lookback))
-                .withColumn(CHUNK, F.col(CHUNK) + 1)
+                blocks.filter(F.pmod(F.col(POS), F.lit(c)) >= F.lit(c - self.lookback))
+                .withColumn(BLOCK, F.col(BLOCK) + 1)
                 .withColumn(HALO, F.lit(True))
             )
             df = df.unionByName(halo)
-        out = df.withColumns(cols).filter(~F.col(HALO)).drop(HALO)
+        out = df.withColumns(cols).filter(~F.col(HALO)).drop(HALO, BLOCK)
         return self._with(out)
 
     def finish(self) -> DataFrame:
