@@ -12,7 +12,7 @@ from spanwatch.operators.quantiles import exact_quantiles
 from spanwatch.operators.series import POS, Series, forward_fill, time_bucket, with_positions
 from spanwatch.sources.sinks import write_partitions, write_table
 from spanwatch.sources.tables import read_table
-from spanwatch.sources.telemetry import CORE_SIGNALS, split_telemetry
+from spanwatch.sources.telemetry import CLEAN_COLUMNS, CORE_SIGNALS, split_telemetry, typed_feed
 from spanwatch.workspace import materialize, output_path
 
 KEY = "bridge_id"
@@ -26,14 +26,23 @@ def clean_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def telemetry_ingest(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Job: write the clean telemetry table and the quarantine of unusable rows.
-
-    Rows without a bridge or a real event time go to the quarantine with their
-    reason; repeated record ids are written once.  Both tables are replaced.
+    """Job: write the clean telemetry table and the quarantine of unusable rows, in one pass.
+
+    Repeated record ids are copies, so the feed is de-duplicated once and
+    written as one table partitioned by ``status``: ``status=clean`` holds the
+    clean records (Timestamp replaced by the parsed ``timestamp``),
+    ``status=quarantine`` the unusable rows with their reason (the raw time
+    text is kept as ``timestamp_text``).  The table is
+    replaced on every run; the clean part is returned.
     """
-    clean, quarantine = split_telemetry(read_table(spark, tables, "telemetry"))
-    write_table(quarantine, output_path(spark, "telemetry_quarantine", out_dir))
-    return write_table(clean, output_path(spark, "telemetry_clean", out_dir))
+    typed = typed_feed(read_table(spark, tables, "telemetry")).dropDuplicates(["record_id"])
+    status = F.when(F.col("_reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    path = output_path(spark, "telemetry_ingest", out_dir)
+    typed.withColumn("status", status).withColumnsRenamed({"_reason": "reason", "_ts_text": "timestamp_text"}).write.mode("overwrite").partitionBy(
+        "status"
+    ).parquet(path)
+    clean = spark.read.parquet(f"{path}/status=clean")
+    return clean.select(*[c for c in CLEAN_COLUMNS if c in clean.columns])
 
 
 # ---------------------------------------------------------------- labels and features

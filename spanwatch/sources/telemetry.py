@@ -71,6 +71,11 @@ def quarantine_reason() -> F.Column:
     )
 
 
+def typed_feed(raw: DataFrame) -> DataFrame:
+    """The raw feed with the parsed ``timestamp``, the raw text as ``_ts_text``, NaN as null and ``_reason``."""
+    return _typed(raw).withColumn("_reason", quarantine_reason())
+
+
 def split_telemetry(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split the raw feed into (clean, quarantine).
 
@@ -78,7 +83,7 @@ def split_telemetry(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, Dat
     the parsed ``timestamp``.  Repeated ``record_id`` rows are copies, so one is
     kept; the de-duplication aggregates map-side before the shuffle.
     """
-    typed = _typed(raw).withColumn("_reason", quarantine_reason())
+    typed = typed_feed(raw)
     clean = typed.filter(F.col("_reason").isNull()).select(*[c for c in CLEAN_COLUMNS if c in typed.columns])
     quarantine = typed.filter(F.col("_reason").isNotNull()).select(
         "record_id", "bridge_id", F.col("_ts_text").alias("Timestamp"), "received_at", F.col("_reason").alias("reason")
