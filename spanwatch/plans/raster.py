@@ -23,7 +23,7 @@ from spanwatch import config
 from spanwatch.functions.columns import frame_date, is_image_file
 from spanwatch.sources.sinks import write_table
 from spanwatch.sources.tables import read_table
-from spanwatch.workspace import output_path
+from spanwatch.workspace import materialize, output_path
 
 KEY = "bridge_id"
 
@@ -222,7 +222,7 @@ def raster_change_detection(spark: SparkSession, tables: str, out_dir: str | Non
     """
     files = frame_files(read_table(spark, tables, "radar_frames"))
     write_table(validation(files), output_path(spark, "radar_quarantine", out_dir))
-    frames = change_frames(files, name_order())
+    frames = materialize(change_frames(files, name_order()))
     overlay = F.transform(
         F.arrays_zip("norm", "mask"),
         lambda p: F.when(
