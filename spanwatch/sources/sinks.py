@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing the previous table, and read it back.
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` at ``path`` (Parquet, or header CSV), replacing the previous table, and read it back.
 
     Reading back cuts the lineage, so later stages start from the stored table.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+        return df.sparkSession.read.option("header", True).schema(df.schema).csv(path)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class MissingColumnsError(ValueError):
@@ -48,3 +49,30 @@ def require_any(df: DataFrame, table: str, choices: list[str]) -> DataFrame:
     if not any(c in df.columns for c in choices):
         raise MissingColumnsError(table, [" or ".join(choices)])
     return df
+
+
+def read_series_csv(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    required: list[str],
+    numeric: list[str] | None = None,
+    time_col: str = "timestamp",
+) -> DataFrame:
+    """Read a header CSV series: columns by name, the time column parsed strictly.
+
+    Every column is read as text and cast by name (a supplied schema would bind
+    by position).  A time value that does not parse stops the job, as in ANSI
+    mode; ``numeric`` columns become doubles, with unparseable text as null.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    require_columns(raw, table, required)
+    cols = []
+    for c in raw.columns:
+        if c == time_col:
+            cols.append(F.to_timestamp_ntz(F.trim(F.col(c))).alias(c))
+        elif numeric is not None and c in numeric:
+            cols.append(F.trim(F.col(c)).try_cast("double").alias(c))
+        else:
+            cols.append(F.col(c))
+    return raw.select(*cols)
