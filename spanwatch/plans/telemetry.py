@@ -227,6 +227,35 @@ def signal_ewma(spark: SparkSession, tables: str, span: int = 12) -> DataFrame:
     return out.select(*ID_COLS, *[f"{c}{suffix}" for c in CORE_SIGNALS])
 
 
+def history_features(clean: DataFrame, signals: list[str] | None = None, span: int = 12) -> DataFrame:
+    """Per-bridge history features of the core signals, in bridge order.
+
+    For each signal ``c``: ``c_diff_1`` (change from the previous record, null
+    on a bridge's first), ``c_roll_mean_6`` (mean of the non-null values of
+    this and up to five previous records), ``c_roll_std_12`` (sample deviation
+    over this and up to eleven previous records, null with fewer than two
+    values) and ``c_ewm_12`` (the span-12 weighted mean that skips nulls);
+    plus ``bridge_age_index``, the record's 0-based position in its bridge.
+    """
+    signals = [c for c in (signals or CORE_SIGNALS) if c in clean.columns]
+    s = telemetry_series(clean.select(*ID_COLS, *signals), lookback=11)
+    cols = {"bridge_age_index": F.col(POS)}
+    for c in signals:
+        cols[f"{c}_diff_1"] = F.col(c) - s.lag(c)
+        cols[f"{c}_roll_mean_6"] = F.avg(c).over(s.rows(5))
+        cols[f"{c}_roll_std_12"] = F.stddev_samp(c).over(s.rows(11))
+    windowed = s.with_window_columns(cols)
+    smooth = ewma(s, signals, span=span, suffix=f"_ewm_{span}", carry=["record_id"])
+    out = windowed.finish().join(smooth.drop(KEY), "record_id")
+    order = [f"{c}_{k}" for c in signals for k in ("diff_1", "roll_mean_6", "roll_std_12", f"ewm_{span}")]
+    return out.select(*ID_COLS, "bridge_age_index", *order)
+
+
+def telemetry_history_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Query: the per-bridge history features of every clean record."""
+    return history_features(clean_records(spark, tables))
+
+
 def stride_sample(clean: DataFrame, max_frames: int = 72) -> DataFrame:
     """Up to ``max_frames`` evenly strided records per bridge with their normalised deflection."""
     s = telemetry_series(clean.select(*ID_COLS, "Deflection_mm"))

@@ -135,3 +135,29 @@ def test_tiny_series(spark, n):
     df = spark.createDataFrame([("a", i, ts(i), float(i)) for i in range(n)], "k string, id long, t timestamp_ntz, v double")
     out = interpolate_linear(Series(df, ["k"], ["t", "id"], ts="t"), ["v"]).finish()
     assert out.count() == n
+
+
+def test_history_features_match_pandas(spark):
+    from spanwatch.plans import telemetry
+    from tests.conftest import tables_dir
+
+    clean = telemetry.clean_records(spark, tables_dir("odd"))
+    got = telemetry.history_features(clean, ["Deflection_mm", "Tilt_deg"]).toPandas()
+    pdf = clean.select("record_id", "bridge_id", "timestamp", "Deflection_mm", "Tilt_deg").toPandas()
+    pdf = pdf.sort_values(["bridge_id", "timestamp", "record_id"])
+    g = pdf.groupby("bridge_id")
+    want = pd.DataFrame({"record_id": pdf.record_id})
+    want["bridge_age_index"] = g.cumcount()
+    for c in ("Deflection_mm", "Tilt_deg"):
+        want[f"{c}_diff_1"] = g[c].diff()
+        want[f"{c}_roll_mean_6"] = g[c].transform(lambda x: x.rolling(6, min_periods=1).mean())
+        want[f"{c}_roll_std_12"] = g[c].transform(lambda x: x.rolling(12, min_periods=2).std())
+        want[f"{c}_ewm_12"] = g[c].transform(lambda x: x.ewm(span=12, adjust=False, ignore_na=False).mean())
+    m = want.merge(got, on="record_id", suffixes=("_want", ""))
+    assert len(m) == len(pdf) == len(got)
+    assert (m["bridge_age_index_want"] == m["bridge_age_index"]).all()
+    for c in ("Deflection_mm", "Tilt_deg"):
+        for k in ("diff_1", "roll_mean_6", "roll_std_12", "ewm_12"):
+            a = m[f"{c}_{k}_want"].to_numpy(dtype=float)
+            b = m[f"{c}_{k}"].to_numpy(dtype=float)
+            assert np.allclose(a, b, equal_nan=True, rtol=1e-9, atol=1e-9), (c, k)
