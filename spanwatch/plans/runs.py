@@ -52,6 +52,6 @@ def full_monitoring_run(
             preds.agg(F.count_if(F.col("anomaly") == 1)).scalar().alias("fleet_anomalies"),
             F.lit(float(trained["threshold"])).alias("fleet_threshold"),
         )
-    return mon.select(*[F.col(n).cast(t).alias(n) for n, t in MONITORING_COLUMNS]).join(
-        fleet.select(*[F.col(n).cast(t).alias(n) for n, t in FLEET_COLUMNS]), how="cross"
-    )
+    cols = [mon.select(F.col(n).cast(t)).scalar().alias(n) for n, t in MONITORING_COLUMNS]
+    cols += [fleet.select(F.col(n).cast(t)).scalar().alias(n) for n, t in FLEET_COLUMNS]
+    return spark.range(1).select(*cols)
