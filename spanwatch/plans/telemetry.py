@@ -138,17 +138,19 @@ def telemetry_registry_enrich(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def round_robin_assignment(spark: SparkSession, tables: str, id_prefix: int = 8) -> DataFrame:
+def round_robin_assignment(
+    spark: SparkSession, tables: str, id_prefix: int = 8, bucket_seconds: int = 60
+) -> DataFrame:
     """Query: hand clean records to registry bridges in turn, in fleet-wide time order.
 
     Records are numbered by (timestamp, record_id) across the fleet and
     registry bridges by bridge_id; record ``i`` goes to bridge ``i mod N``.
-    Both numberings run through ordered buckets (hours of event time, id
-    prefixes of ``id_prefix`` characters), so neither sorts in one task.
+    Both numberings run through ordered buckets (minutes of event time, id
+    prefixes of ``id_prefix`` characters): the bucket tables are small and
+    each bucket's rows are ranked by their own task.
     """
     clean = clean_records(spark, tables).select("record_id", "timestamp")
-    seconds = int(spark.conf.get("spanwatch.series.bucketSeconds", "3600"))
-    numbered = with_positions(clean, [], ORDER, time_bucket("timestamp", seconds))
+    numbered = with_positions(clean, [], ORDER, time_bucket("timestamp", bucket_seconds))
     registry = read_table(spark, tables, "bridge_registry").select(KEY, "bridge_name")
     reg = with_positions(registry, [], [KEY], F.substring(KEY, 1, id_prefix)).withColumnRenamed(POS, "_bridge_no")
     n = registry.count()
