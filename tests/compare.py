@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -32,6 +33,9 @@ def _same(a, b, rel: float, abs_: float) -> bool:
         if math.isinf(fa) or math.isinf(fb):
             return fa == fb
         return abs(fa - fb) <= max(abs_, rel * max(abs(fa), abs(fb)))
+    for x, y in ((a, b), (b, a)):
+        if type(x) is dt.date and isinstance(y, dt.datetime):
+            return y == dt.datetime(x.year, x.month, x.day)
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
         return str(a)[:19] == str(b)[:19] and a == b
     return a == b

@@ -135,3 +135,17 @@ def test_worked_example_products(spark):
     assert np.allclose(r.phase, [0.5, 0.75, 0.75, 0.25])
     assert math.isclose(float(np.mean(r.heat)), 0.4166666657, rel_tol=1e-9)
     assert math.isclose(float(np.mean(r.coherence)), 0.6458333341, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name", ["raster_file_listing", "raster_frame_validation"])
+def test_listing_and_validation_match_reference_sql(spark, out_dir, dataset, name):
+    from spanwatch.plans.sql_text import load_sql
+    from tests.compare import assert_frames_match, spark_rows
+    from tests.conftest import duck_views
+
+    folder = tables_dir(dataset)
+    job = getattr(raster, name)
+    df = job(spark, folder) if name == "raster_file_listing" else job(spark, folder, f"{out_dir}/rv-{dataset}")
+    ref = duck_views(folder).execute(load_sql(name)).fetchdf()
+    assert_frames_match(spark_rows(df), ref, ["bridge_id", "file_name"])
