@@ -50,3 +50,15 @@ def test_csv_bad_time_fails(spark):
     df = read_series_csv(spark, f"{folder}/s.csv", "s", ["timestamp"])
     with pytest.raises(Exception):
         df.collect()
+
+
+def test_frame_stamp_and_missing_json(spark):
+    import datetime as dt
+
+    from spanwatch.functions.columns import frame_stamp
+    from spanwatch.sources.sinks import read_json_or_empty
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 9, 6, 5, 4), 3), (None, 12)], "t timestamp_ntz, i int")
+    assert [r.s for r in df.select(frame_stamp("t", "i").alias("s")).collect()] == ["20240109_060504", "idx_0012"]
+    empty = read_json_or_empty(spark, tempfile.mkdtemp() + "/absent", "feature string, importance_mean double")
+    assert empty.count() == 0 and empty.columns == ["feature", "importance_mean"]
