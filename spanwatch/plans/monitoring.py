@@ -294,11 +294,12 @@ def monitoring_inputs(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
 def aligned_training_frame(spark: SparkSession, tables: str) -> DataFrame:
     """Query: the aligned, gap-filled feature frame of every fused GNSS fix.
 
-    Each source is stored once in the checkpoint folder and reused, which
-    keeps the plans of the stacked series stages flat.
+    The two sources built on series plans (sensor features and the fusion)
+    are stored once in the checkpoint folder, which keeps the plans of the
+    stacked series stages flat; the GNSS and InSAR frames are plain aggregates.
     """
-    gnss = materialize(gnss_analysis_frame(read_table(spark, tables, "gnss_positions")))
-    insar_norm = materialize(insar_normalized(insar_observations(read_table(spark, tables, "insar_series"))))
+    gnss = gnss_analysis_frame(read_table(spark, tables, "gnss_positions"))
+    insar_norm = insar_normalized(insar_observations(read_table(spark, tables, "insar_series")))
     sensors = materialize(sensor_features_frame(sensor_readings(read_table(spark, tables, "sensor_readings"))))
     fused = materialize(fuse(gnss, insar_norm))
     return align_features(fused, sensors, gnss, insar_flags(insar_norm))

@@ -85,3 +85,12 @@ def test_isolation_forest_ranks_planted_outliers_first(spark):
     assert all(abs(a[k] - b[k]) < 1e-12 for k in a)
     assert all(0 < v <= 1 for v in a.values())
 
+
+
+def test_full_run_flags_null_the_skipped_halves(spark):
+    from spanwatch.plans import runs
+    from tests.conftest import tables_dir
+
+    row = runs.full_monitoring_run(spark, tables_dir("sf0.001"), skip_monitoring=True, skip_fleet=True).collect()
+    assert len(row) == 1 and all(v is None for v in row[0].asDict().values())
+    assert list(row[0].asDict()) == [n for n, _ in runs.MONITORING_COLUMNS + runs.FLEET_COLUMNS]
