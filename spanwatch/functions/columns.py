@@ -40,8 +40,9 @@ def parse_decimal_text(c: str | Column) -> Column:
 def parse_event_time(c: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ss`` naming a real time, else null."""
     c = col(c)
-    parts = [F.regexp_extract(c, EVENT_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    ts = F.try_make_timestamp_ntz(*parts)
+    # The format check guarantees six numeric fields separated by - : space or T.
+    fields = F.split(c, "[-: T]")
+    ts = F.try_make_timestamp_ntz(*[fields.getItem(i).cast("int") for i in range(6)])
     return F.when(c.rlike(EVENT_TIME_PATTERN), ts)
 
 
