@@ -77,6 +77,8 @@ def with_positions(
     starts = counts.select(*keys, BUCKET, (F.sum("_n").over(run) - F.col("_n")).alias("_start"))
     group = [*keys, BUCKET]
     if chunk_rows:
+        # A chunk never splits a bucket, so a very dense bucket (one hot key in one
+        # hour) makes a larger chunk; lower spanwatch.series.bucketSeconds for such feeds.
         starts = starts.withColumn(CHUNK, F.floor(F.col("_start") / F.lit(chunk_rows)).cast("long"))
         first = Window.partitionBy(*keys, CHUNK)
         starts = starts.withColumn("_cstart", F.min("_start").over(first))
