@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spanwatch.workspace import output_path
 
@@ -35,3 +38,16 @@ def text_or_empty(name: str = "text") -> Column:
 def unit_interval(hashed: Column) -> Column:
     """A 64-bit hash as a double in [0, 1), from its upper 53 bits."""
     return F.shiftrightunsigned(hashed, 11) * F.lit(2.0**-53)
+
+
+def map_rows(df: DataFrame, rows: Callable[[Iterator[list[tuple]]], Iterator[list[tuple]]], schema: str) -> DataFrame:
+    """Run ``rows`` over each partition; it takes and gives batches of rows as tuples."""
+    fields = StructType.fromDDL(schema)
+    arrow = to_arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for made in rows(list(zip(*(c.to_pylist() for c in b.columns), strict=True)) for b in batches):
+            columns = zip(*made, strict=True) if made else [()] * len(arrow)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
+
+    return df.mapInArrow(run, fields)
