@@ -39,6 +39,8 @@ PARITY_BITS = 512
 #: least three quarters of their shingles; with 32 of them drawn by hash, fewer than a
 #: quarter would be shared with a probability below one in a million.
 SHARED = 0.25
+#: Sets drawn for each shingle to compare others with, before all pairs that are left.
+DELEGATES = 12
 
 _POWERS = {}
 
@@ -119,36 +121,90 @@ def _sets(batches: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         for doc_id, set_id, text in batch:
             found = shingle_hashes(text)
             if xxhash.xxh3_128_hexdigest(found.tobytes()) == set_id:  # an id can stand for several texts
-                rows.append((doc_id, set_id, found.view(np.int64).tolist()))
+                rows.append((doc_id, found.view(np.int64).tolist()))
         yield rows
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar enough."""
-    facts = classes.select("set_id", "n_shingles", "parity")
+    """The pairs (a, b) of doc_ids whose sets are similar enough."""
+    facts = classes.select("doc_id", "n_shingles", "parity")
     for side in "ab":
         pairs = pairs.join(facts.toDF(side, f"n_{side}", f"parity_{side}"), side)
     differing = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    sizes = F.col("n_a") + F.col("n_b")
     possible = pairs.filter(
-        (100 * F.least("n_a", "n_b") >= LIKENESS * F.greatest("n_a", "n_b")) & (differing * (100 + LIKENESS) <= sizes * (100 - LIKENESS))
-    ).select("a", "b", sizes.alias("sizes"))
+        (100 * F.least("n_a", "n_b") >= LIKENESS * F.greatest("n_a", "n_b"))
+        & (differing * (100 + LIKENESS) <= (F.col("n_a") + F.col("n_b")) * (100 - LIKENESS))
+    ).select("a", "b")
     for side in "ab":
         possible = possible.join(sets.toDF(side, f"set_{side}"), side)
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return possible.filter(100 * common >= LIKENESS * (F.col("sizes") - common)).select("a", "b")
+    return possible.filter(100 * common >= LIKENESS * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+
+
+def _first_links(members: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links of each set with one other: the most typical set of most segments that it has in common."""
+    central = members.groupBy("key").agg(F.max_by("doc_id", F.struct("typical", "doc_id")).alias("b"))
+    shared = members.join(central, "key").filter("doc_id != b").groupBy(F.col("doc_id").alias("a"), "b").agg(F.count("*").alias("n"))
+    return _verified(shared.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")), classes, sets)
+
+
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """(key, doc_id) for the rarest shingles of each set, as far as they occur in other sets.
+
+    Linked sets differ in at most a quarter of either set, so among any set's
+    rarest quarter and one more there is a shingle that both have in that part.
+    Passages that very many documents quote are left out this way, except where
+    a document consists of little else.
+    """
+    exploded = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    common = exploded.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = exploded.join(common, "key")
+    own = Window.partitionBy("doc_id", "size")
+    unique = F.col("size") - F.count("*").over(own)
+    rarest = F.floor(F.col("size") * (100 - LIKENESS) / 100) + 1
+    return (
+        shared.withColumn("unique", unique)
+        .withColumn("rank", F.row_number().over(own.orderBy("n", "key")))
+        .filter(F.col("rank") + F.col("unique") <= rarest)
+        .select("key", "doc_id")
+    )
+
+
+def _between_components(rare: DataFrame, links: DataFrame) -> DataFrame:
+    """(key, doc_id, component) of the shingles that sets of several components share."""
+    found = connected_components(links).withColumnRenamed("node", "doc_id")
+    placed = rare.join(found, "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
+    return placed.join(several, "key")
+
+
+def _some_partners(placed: DataFrame) -> DataFrame:
+    """Pairs of each set with DELEGATES sets drawn for each shingle, unless they are in one component.
+
+    In a large group of copies that are only just similar, nearly every set links with one of so many.
+    """
+    drawn = placed.groupBy("key").agg(F.array_distinct(F.array(*[F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", F.lit(i))) for i in range(DELEGATES)])).alias("drawn"))
+    pairs = placed.join(drawn, "key").select("doc_id", "component", F.explode("drawn").alias("other")).filter("component != other.component")
+    return pairs.select(F.col("doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
+
+
+def _all_partners(placed: DataFrame) -> DataFrame:
+    """All pairs of sets that share a shingle and are in different components."""
+    groups = placed.select("key", "component").distinct()
+    apart = groups.toDF("key", "one").join(groups.toDF("key", "other"), "key").filter("one < other")
+    return apart.join(placed.toDF("key", "a", "one"), ["key", "one"]).join(placed.toDF("key", "b", "other"), ["key", "other"]).select("a", "b").distinct()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
     """n_shingles and component_id of every row of doc_id and text.
 
     component_id is the smallest doc_id that links lead to, or the document's own.
-    Texts without words link with nothing.  Rows that share a doc_id count as
+    Texts without words link with nothing.  Texts that share a doc_id count as
     linked; rows without doc_id take the component of equal texts, if these have one.
 
-    Candidates are first compared with one document only: the most typical one of
-    the segments that they share.  That joins most copies at once.  Afterwards every pair
-    that shares a segment and isn't in one component yet is compared, so no link is missed.
+    Candidates are first compared with one other each, then with a few, which
+    joins nearly all copies.  At last every pair that has a rare shingle in common
+    and isn't in one component yet is compared, so no link between components is missed.
     """
     rows = docs.select("doc_id", text_or_empty().alias("text"))
     sketched = stored(map_rows(rows, _sketch, "doc_id long, n_shingles long, set_id string, keys array<long>, parity array<long>"), "sketches")
@@ -159,57 +215,35 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         "shingle-sets",
     )
     # segments that occur in several sets, and the sets with enough of them
-    exploded = classes.select("set_id", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
+    exploded = classes.select("doc_id", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
     common = exploded.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     shared = stored(exploded.join(common, "key"), "shared-segments")
-    candidates = shared.groupBy("set_id").agg((F.count("*") / F.first("n_keys")).alias("typical")).filter(F.col("typical") >= SHARED)
-    members = stored(shared.select("set_id", "key").join(stored(candidates, "candidate-sets"), "set_id"), "candidate-segments")
-
-    wanted = members.select("set_id").distinct().join(classes.select("set_id", "doc_id"), "set_id").select("doc_id", "set_id")
-    texts = rows.join(stored(wanted, "candidate-documents"), "doc_id").select("doc_id", "set_id", "text")
-    sets = stored(map_rows(texts, _sets, "doc_id long, set_id string, shingles array<long>"), "candidate-shingles")
-    sets = sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")) if _repeats(sets) else sets.select("set_id", "shingles")
-
-    central = members.groupBy("key").agg(F.max_by("set_id", F.struct("typical", "set_id")).alias("b"))
-    nearest = members.join(central, "key").filter("set_id != b").groupBy(F.col("set_id").alias("a"), "b").agg(F.count("*").alias("n"))
-    first = nearest.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-    links = stored(_verified(first, classes, sets), "first-links")
-
-    numbers = classes.select("set_id", "doc_id")
-
-    def numbered(links: DataFrame) -> DataFrame:
-        for side in "ab":
-            links = links.join(numbers.toDF(side, f"doc_{side}"), side)
-        return links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
-
-    links = stored(numbered(links), "first-links")
-    found = connected_components(links).withColumnRenamed("node", "doc_id")
-    placed = members.select("key", "set_id").join(numbers, "set_id").join(found, "doc_id", "left").select("key", "set_id", F.coalesce("component", "doc_id").alias("component"))
-    placed = stored(placed, "placed-segments")
-    groups = placed.select("key", "component").distinct()
-    apart = groups.withColumnRenamed("component", "one").join(groups.withColumnRenamed("component", "other"), "key").filter("one < other")
-    ones, others = placed.toDF("key", "a", "one"), placed.toDF("key", "b", "other")
-    rest = apart.join(ones, ["key", "one"]).join(others, ["key", "other"]).select("a", "b").distinct()
-    links = links.unionByName(numbered(_verified(rest, classes, sets)))
+    typical = shared.groupBy("doc_id").agg((F.count("*") / F.max("n_keys")).alias("typical")).filter(F.col("typical") >= SHARED)
+    typical = stored(typical, "candidates")
+    texts = rows.join(classes.select("doc_id", "set_id").join(typical.select("doc_id"), "doc_id"), "doc_id").select("doc_id", "set_id", "text")
+    sets = stored(map_rows(texts, _sets, "doc_id long, shingles array<long>"), "candidate-sets")
+
+    links = stored(_first_links(shared.select("doc_id", "key").join(typical, "doc_id"), classes, sets), "first-links")
+    rare = stored(_rare_shingles(sets).distinct(), "rare-shingles")
+    for partners in (_some_partners, _all_partners):
+        placed = stored(_between_components(rare, links), "placed-shingles")
+        links = links.unionByName(stored(_verified(partners(placed), classes, sets), "more-links"))
     found = connected_components(links).withColumnRenamed("node", "first")
 
     first_of = classes.select("set_id", F.col("doc_id").alias("first")).join(found, "first", "left").select("set_id", F.coalesce("component", "first").alias("component"))
     return sketched.select("doc_id", "n_shingles", "set_id").join(first_of, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _repeats(sets: DataFrame) -> bool:
-    """Whether a set occurs more than once, which takes rows that repeat an id and text."""
-    return not sets.groupBy("set_id").count().filter("count > 1").isEmpty()
-
-
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates: of each component the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays.  Documents without doc_id stay.
+    Of rows that repeat a doc_id one stays.  Of rows without doc_id one stays for each text.
     """
     extra = stored(similar_documents(docs).filter("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    kept = docs.join(extra, "doc_id", "left_anti")
-    return kept
+    kept = docs.join(extra, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("row"))
+    alone = F.when(F.col("row.doc_id").isNull(), F.xxhash64("row.text"))
+    copy = F.row_number().over(Window.partitionBy("row.doc_id", alone).orderBy(F.xxhash64("row")))
+    return kept.withColumn("copy", copy).filter("copy = 1").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
