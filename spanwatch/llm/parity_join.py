@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanwatch.llm.common import map_rows, stored, text_or_empty
@@ -125,16 +125,19 @@ def _sets(batches: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         yield rows
 
 
+def _possible() -> Column:
+    """Whether the sizes and parities of two sets, a and b, allow a link."""
+    differing = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    near = 100 * F.least("n_a", "n_b") >= LIKENESS * F.greatest("n_a", "n_b")
+    return near & (differing * (100 + LIKENESS) <= (F.col("n_a") + F.col("n_b")) * (100 - LIKENESS))
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of doc_ids whose sets are similar enough."""
     facts = classes.select("doc_id", "n_shingles", "parity")
     for side in "ab":
         pairs = pairs.join(facts.toDF(side, f"n_{side}", f"parity_{side}"), side)
-    differing = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    possible = pairs.filter(
-        (100 * F.least("n_a", "n_b") >= LIKENESS * F.greatest("n_a", "n_b"))
-        & (differing * (100 + LIKENESS) <= (F.col("n_a") + F.col("n_b")) * (100 - LIKENESS))
-    ).select("a", "b")
+    possible = pairs.filter(_possible()).select("a", "b")
     for side in "ab":
         possible = possible.join(sets.toDF(side, f"set_{side}"), side)
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -178,7 +181,7 @@ def _between_components(rare: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(several, "key")
 
 
-def _some_partners(placed: DataFrame) -> DataFrame:
+def _some_partners(placed: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of each set with DELEGATES sets drawn for each shingle, unless they are in one component.
 
     In a large group of copies that are only just similar, nearly every set links with one of so many.
@@ -188,11 +191,11 @@ def _some_partners(placed: DataFrame) -> DataFrame:
     return pairs.select(F.col("doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
 
 
-def _all_partners(placed: DataFrame) -> DataFrame:
-    """All pairs of sets that share a shingle and are in different components."""
-    groups = placed.select("key", "component").distinct()
-    apart = groups.toDF("key", "one").join(groups.toDF("key", "other"), "key").filter("one < other")
-    return apart.join(placed.toDF("key", "a", "one"), ["key", "one"]).join(placed.toDF("key", "b", "other"), ["key", "other"]).select("a", "b").distinct()
+def _all_partners(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs of sets that share a shingle, are in different components and may be similar by size and parity."""
+    known = placed.join(classes.select("doc_id", "n_shingles", "parity"), "doc_id").select("key", "doc_id", "component", "n_shingles", "parity")
+    one, other = (known.toDF("key", side, f"component_{side}", f"n_{side}", f"parity_{side}") for side in "ab")
+    return one.join(other, (one["key"] == other["key"]) & (F.col("component_a") < F.col("component_b")) & _possible()).select("a", "b").distinct()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -227,7 +230,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rare = stored(_rare_shingles(sets).distinct(), "rare-shingles")
     for partners in (_some_partners, _all_partners):
         placed = stored(_between_components(rare, links), "placed-shingles")
-        links = links.unionByName(stored(_verified(partners(placed), classes, sets), "more-links"))
+        links = links.unionByName(stored(_verified(partners(placed, classes), classes, sets), "more-links"))
     found = connected_components(links).withColumnRenamed("node", "first")
 
     first_of = classes.select("set_id", F.col("doc_id").alias("first")).join(found, "first", "left").select("set_id", F.coalesce("component", "first").alias("component"))
