@@ -12,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Event-time text accepted by the lenient reader: date, space or T, time.
-EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d)\z"
 
 # A plain decimal number with optional sign and exponent, after trimming spaces.
-DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # Suffixes of radar image files, compared without case.
-IMAGE_SUFFIX_PATTERN = r"(?i)\.(png|jpg|jpeg|tif|tiff)$"
+IMAGE_SUFFIX_PATTERN = r"(?i)\.(png|jpg|jpeg|tif|tiff)\z"
 
 
 def col(c: str | Column) -> Column:
@@ -53,8 +53,8 @@ def is_image_file(name: str | Column) -> Column:
 
 def frame_date(name: str | Column) -> Column:
     """Acquisition date from a name whose stem ends in ``_`` and 8 digits of a real date."""
-    stem = F.regexp_replace(col(name), r"\.[^.]*$", "")
-    digits = F.regexp_extract(stem, r"_(\d{8})$", 1)
+    stem = F.regexp_replace(col(name), r"\.[^.]*\z", "")
+    digits = F.regexp_extract(stem, r"_(\d{8})\z", 1)
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 

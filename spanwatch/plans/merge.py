@@ -27,7 +27,7 @@ def bucket_of(buckets: int):
 
 def create_table(df: DataFrame, path: str, buckets: int = 64) -> None:
     """Write ``df`` as a new bucketed clean table at ``path``."""
-    df.withColumn(BUCKET, bucket_of(buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    df.withColumn(BUCKET, bucket_of(buckets)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(path)
 
 
 def merge(spark: SparkSession, path: str, batch: DataFrame, buckets: int = 64, staging: str | None = None) -> DataFrame:

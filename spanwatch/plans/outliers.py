@@ -43,13 +43,14 @@ def flag_outliers(
 
 
 def detect(aligned: DataFrame, n_trees: int = 100, sample: int = 256, seed: int = config.SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(scores, forest table, scaler table) for an aligned frame."""
+    """(scores, forest table, scaler table with each bridge's raw score range) for an aligned frame."""
     scaled = monitoring.standardize(aligned, FEATURES)
     scaler = aligned.groupBy(KEY).agg(
         *[F.avg(c).alias(f"{c}__mean") for c in FEATURES], *[F.stddev_pop(c).alias(f"{c}__sd") for c in FEATURES]
     )
     forest = materialize(isolation_forest.fit(scaled, [KEY], FEATURES, "fix_id", n_trees, sample, seed=seed))
-    raw = isolation_forest.score(scaled, forest, [KEY], FEATURES, "fix_id").select(KEY, "fix_id", "raw_score")
+    raw = materialize(isolation_forest.score(scaled, forest, [KEY], FEATURES, "fix_id").select(KEY, "fix_id", "raw_score"))
+    scaler = scaler.join(raw.groupBy(KEY).agg(F.min("raw_score").alias("raw_score_min"), F.max("raw_score").alias("raw_score_max")), KEY, "left")
     scored = flag_outliers(aligned.join(raw, [KEY, "fix_id"]))
     return scored.select(*aligned.columns, "anomaly_score", "anomaly"), forest, scaler
 
@@ -57,8 +58,8 @@ def detect(aligned: DataFrame, n_trees: int = 100, sample: int = 256, seed: int
 def outlier_detection(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Job: align the monitoring sources, score every fix with a per-bridge isolation forest and flag outliers.
 
-    Writes the aligned frame, the scores and the model (forest, scaler, the
-    feature list and each bridge's raw score range).
+    Writes the aligned frame, the scores and the model (forest, scaler with
+    each bridge's raw score range, and the feature list).
     """
     aligned = write_table(
         monitoring.aligned_training_frame(spark, tables), output_path(spark, "aligned_training_frame", out_dir)

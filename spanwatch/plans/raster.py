@@ -214,6 +214,12 @@ def mask_ratio(mask: str = "mask") -> Column:
     return F.size(F.filter(mask, lambda x: x == 1)) / F.size(mask)
 
 
+def overlay_rgb() -> Column:
+    """Red, green and blue of each pixel: grey, with changed pixels in red."""
+    changed = F.array(F.lit(1.0), F.lit(0.15), F.lit(0.15))
+    return F.transform(F.arrays_zip("norm", "mask"), lambda p: F.when(p["mask"] == 1, changed).otherwise(F.array(p["norm"], p["norm"], p["norm"])))
+
+
 def raster_change_detection(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Job: compare each frame with its bridge's first frame (name order) and report the changed share.
 
@@ -223,13 +229,7 @@ def raster_change_detection(spark: SparkSession, tables: str, out_dir: str | Non
     files = frame_files(read_table(spark, tables, "radar_frames"))
     write_table(validation(files), output_path(spark, "radar_quarantine", out_dir))
     frames = materialize(change_frames(files, name_order()))
-    overlay = F.transform(
-        F.arrays_zip("norm", "mask"),
-        lambda p: F.when(
-            p["mask"] == 1, F.array(F.lit(1.0), F.lit(0.15), F.lit(0.15))
-        ).otherwise(F.array(p["norm"], p["norm"], p["norm"])),
-    )
-    products = frames.select(KEY, "file_name", "height", "width", "mask", overlay.alias("overlay_rgb"))
+    products = frames.select(KEY, "file_name", "height", "width", "mask", overlay_rgb().alias("overlay_rgb"))
     write_table(products, output_path(spark, "radar_masks", out_dir), partition_by=[KEY])
     meta = frames.select(KEY, "file_name", "frame_date", mask_ratio().alias("mask_ratio"))
     return write_table(meta, output_path(spark, "radar_frame_metadata", out_dir))
@@ -258,7 +258,7 @@ def raster_pixel_products(spark: SparkSession, tables: str, out_dir: str | None
     """
     files = frame_files(read_table(spark, tables, "radar_frames"))
     frames = pixel_products(change_frames(files, name_order()))
-    arrays = frames.select(KEY, "file_name", "width", "norm", "d", "mask", "heat", "phase", "coherence")
+    arrays = frames.select(KEY, "file_name", "width", "norm", "d", "mask", "heat", "phase", "coherence", overlay_rgb().alias("overlay_rgb"))
     stored = write_table(arrays, output_path(spark, "radar_pixel_products", out_dir), partition_by=[KEY])
     z = stored.select(
         KEY, "file_name", "width",

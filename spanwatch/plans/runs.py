@@ -44,7 +44,7 @@ def full_monitoring_run(
     else:
         trained = modeling.train_risk_model(spark, tables, out_dir=out_dir)
         preds = modeling.fleet_batch_scoring(spark, tables, out_dir, bundle=trained["bundle"])
-        modeling.asset_inference(spark, tables, out_dir)
+        modeling.asset_inference(spark, tables, out_dir, bundle=trained["bundle"])
         clean = telemetry.clean_records(spark, tables)
         fleet = spark.range(1).select(
             clean.agg(F.count(F.lit(1))).scalar().alias("fleet_rows"),

@@ -10,7 +10,7 @@ from spanwatch.functions.columns import cyclic, parse_event_time, weekday_monday
 from spanwatch.operators.ewma import ewma
 from spanwatch.operators.quantiles import exact_quantiles
 from spanwatch.operators.series import POS, Series, forward_fill, time_bucket, with_positions
-from spanwatch.sources.sinks import write_partitions, write_table
+from spanwatch.sources.sinks import read_partitioned, write_partitions, write_table
 from spanwatch.sources.tables import read_table
 from spanwatch.sources.telemetry import CLEAN_COLUMNS, CORE_SIGNALS, split_telemetry, typed_feed
 from spanwatch.workspace import materialize, output_path
@@ -38,9 +38,9 @@ def telemetry_ingest(spark: SparkSession, tables: str, out_dir: str | None = Non
     typed = typed_feed(read_table(spark, tables, "telemetry")).dropDuplicates(["record_id"])
     status = F.when(F.col("_reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     path = output_path(spark, "telemetry_ingest", out_dir)
-    typed.withColumn("status", status).withColumnsRenamed({"_reason": "reason", "_ts_text": "timestamp_text"}).write.mode("overwrite").partitionBy(
-        "status"
-    ).parquet(path)
+    typed.withColumn("status", status).withColumnsRenamed({"_reason": "reason", "_ts_text": "timestamp_text"}).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("status").parquet(path)
     clean = spark.read.parquet(f"{path}/status=clean")
     return clean.select(*[c for c in CLEAN_COLUMNS if c in clean.columns])
 
@@ -302,7 +302,7 @@ def bridge_view_export(spark: SparkSession, tables: str, out_dir: str | None = N
         path = output_path(spark, f"bridge_views/{name}", out_dir)
         write_partitions(view.repartitionByRange(parts, KEY, "timestamp"), path, [KEY])
         bridges = view.select(KEY).distinct()
-        written = spark.read.parquet(path).join(bridges, KEY, "left_semi")
+        written = read_partitioned(spark, path, view.schema, [KEY]).join(bridges, KEY, "left_semi")
         c = written.groupBy(KEY).agg(F.count(F.lit(1)).alias(f"{name}_rows"))
         counts = c if counts is None else counts.join(c, KEY, "full")
     return counts.select(

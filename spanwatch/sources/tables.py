@@ -25,16 +25,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_optional(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """Read a side input, or None when it does not exist."""
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet table, or None when nothing is stored there; any other failure is raised."""
     try:
-        return read_table(spark, folder, name)
+        return spark.read.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whichever file system it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def require_columns(df: DataFrame, table: str, required: list[str]) -> DataFrame:
     """Fail, naming them, when any required column is absent."""
     have = set(df.columns)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from spanwatch.functions.columns import parse_decimal_text, parse_event_time
 from spanwatch.plans import monitoring
 from spanwatch.sources.sinks import write_table
-from spanwatch.sources.tables import MissingColumnsError, read_series_csv
+from spanwatch.sources.tables import MissingColumnsError, is_stored, read_if_stored, read_series_csv
 
 
 def test_missing_columns_are_named(spark):
@@ -52,13 +54,32 @@ def test_csv_bad_time_fails(spark):
         df.collect()
 
 
-def test_frame_stamp_and_missing_json(spark):
+def test_frame_stamp(spark):
     import datetime as dt
 
     from spanwatch.functions.columns import frame_stamp
-    from spanwatch.sources.sinks import read_json_or_empty
 
     df = spark.createDataFrame([(dt.datetime(2024, 1, 9, 6, 5, 4), 3), (None, 12)], "t timestamp_ntz, i int")
     assert [r.s for r in df.select(frame_stamp("t", "i").alias("s")).collect()] == ["20240109_060504", "idx_0012"]
-    empty = read_json_or_empty(spark, tempfile.mkdtemp() + "/absent", "feature string, importance_mean double")
-    assert empty.count() == 0 and empty.columns == ["feature", "importance_mean"]
+
+
+def test_partitioned_tables_are_replaced_whole_and_keep_text_keys(spark):
+    path = tempfile.mkdtemp() + "/table"
+    write_table(spark.createDataFrame([("7", 1), ("old", 2)], "bridge_id string, n int"), path, ["bridge_id"])
+    stored = write_table(spark.createDataFrame([("007", 1), ("7", 2), ("", 3)], "bridge_id string, n int"), path, ["bridge_id"])
+    assert {tuple(r) for r in stored.collect()} == {("007", 1), ("7", 2), ("", 3)}
+
+
+def test_missing_tables_are_told_from_broken_ones(spark):
+    folder = tempfile.mkdtemp()
+    assert read_if_stored(spark, folder + "/absent") is None
+    assert not is_stored(spark, folder + "/absent") and is_stored(spark, folder)
+    with pytest.raises(AnalysisException):
+        read_if_stored(spark, folder)
+
+
+def test_odd_times_and_numbers_are_null(spark):
+    texts = ["2024-03-01 10:15:59", "2024-03-01T10:15:60", "2024-03-01 10:15:59\n", "1.5", "1.5\n", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_event_time("t"), parse_decimal_text("t")).collect()
+    assert [r[0] is not None for r in rows] == [True] + [False] * 5
+    assert [r[1] for r in rows] == [None] * 3 + [1.5, None, None]
