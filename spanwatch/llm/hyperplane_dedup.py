@@ -3,9 +3,10 @@
 The signs of a vector's products with random hyperplanes form its bucket in each
 of several tables; vectors at a small angle share most signs and so meet in some
 bucket.  All pairs of a bucket are verified by their cosine as matrix products.
-A bucket of any size is cut into blocks, and each pair of blocks is a piece of
-work of its own, so copies of one vector can't pile up in a task.  What leaves a
-piece of work is a count and a component for each vector, never the pairs.
+Equal vectors are compared as one.  A bucket of any size is cut into blocks, and
+each pair of blocks is a piece of work of its own, so near copies can't pile up
+in a task.  What leaves a piece of work is a count and a component for each
+vector, never the pairs.
 """
 
 from __future__ import annotations
@@ -34,29 +35,27 @@ def bucket_codes(vectors: np.ndarray, signs: int, tables: int, seed: int = 0) ->
     return bits @ (1 << np.arange(signs))
 
 
-def link_block(ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray, table: int, sides: np.ndarray | None, threshold: float) -> list[tuple]:
+def link_block(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, codes: np.ndarray, table: int, sides: np.ndarray | None, threshold: float) -> list[tuple]:
     """(id, links, smallest linked id reachable here) of the vectors linked within one piece of work.
 
-    With two blocks, which ``sides`` tells apart, only pairs between them count.  A pair that meets in several
-    tables counts in the first.
+    A link to a vector that occurs several times counts for each of its ``copies``.  With two blocks, which
+    ``sides`` tells apart, only pairs between them count.  A pair that meets in several tables counts in the first.
     """
     linked = vectors @ vectors.T >= threshold
     np.fill_diagonal(linked, False)
     if sides is not None:
         linked &= sides[:, None] != sides[None, :]
+    some = np.flatnonzero(linked.any(1))
+    linked, codes = linked[np.ix_(some, some)], codes[some]
     for earlier in range(table):
-        if not linked.any():
-            return []
         linked &= codes[:, None, earlier] != codes[None, :, earlier]
-    counts = linked.sum(1)
-    some = np.flatnonzero(counts)
-    linked, lowest = linked[np.ix_(some, some)], ids[some]
+    counts, lowest = linked @ copies[some], ids[some]
     while len(some):
         lower = np.minimum(lowest, np.where(linked, lowest[None, :], np.iinfo(np.int64).max).min(1))
         if (lower == lowest).all():
             break
         lowest = lower
-    return list(zip(ids[some].tolist(), counts[some].tolist(), lowest.tolist(), strict=True))
+    return [row for row in zip(ids[some].tolist(), counts.tolist(), lowest.tolist(), strict=True) if row[1]]
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, signs: int = SIGNS, tables: int = TABLES, block: int = BLOCK) -> DataFrame:
@@ -69,33 +68,37 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, signs:
     different lengths don't link.  If a vec_id repeats, its smallest vector
     counts; rows without vec_id give one row that links with nothing.
     """
-    all_vectors = stored(embeddings.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vectors")
-    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-
-    def unit(rows: list) -> np.ndarray:
-        vectors = np.array(rows, np.float64)
-        vectors /= np.abs(vectors).max(1, keepdims=True)  # squares of very large or small numbers leave the range
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    value = F.col("embedding")
+    sound = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
+    same = F.when(F.col("vec_id").isNotNull() & sound, F.struct(F.xxhash64(value).alias("one"), F.xxhash64(F.reverse(value)).alias("other")))
+    all_vectors = stored(embeddings.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("same", same), "vectors")
+    # equal vectors are compared as one
+    different = all_vectors.filter("same is not null").groupBy("same").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    different = stored(different, "different-vectors")
 
     def place(batches: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         for batch in batches:
             out = []
-            for size, rows in groupby(sorted(batch, key=lambda r: len(r[1])), key=lambda r: len(r[1])):
+            for size, rows in groupby(sorted(batch, key=lambda r: len(r[2])), key=lambda r: len(r[2])):
                 rows = list(rows)
-                for (vec_id, _), codes in zip(rows, bucket_codes(unit([r[1] for r in rows]), signs, tables).tolist(), strict=True):
-                    out += [(vec_id, size, table, code) for table, code in enumerate(codes)]
+                vectors = np.array([r[2] for r in rows], np.float64)
+                vectors /= np.abs(vectors).max(1, keepdims=True)  # squares of very large or small numbers leave the range
+                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                codes = bucket_codes(vectors, signs, tables).tolist()
+                out += [(first, copies, size, v.tobytes(), c) for (first, copies, _), v, c in zip(rows, vectors, codes, strict=True)]
             yield out
 
-    usable = all_vectors.filter(F.col("vec_id").isNotNull() & sound)
-    placed = stored(map_rows(usable.select("vec_id", "embedding"), place, "vec_id long, size int, table int, code int"), "vector-buckets")
+    firsts = different.join(all_vectors.select(F.col("vec_id").alias("first"), "embedding"), "first").select("first", "copies", "embedding")
+    units = stored(map_rows(firsts, place, "first long, copies long, size int, unit binary, codes array<int>"), "unit-vectors")
+    placed = units.select("first", "size", F.posexplode("codes").alias("table", "code"))
     bucket = ["size", "table", "code"]
     blocks = placed.groupBy(*bucket).agg(F.count("*").alias("members")).filter("members > 1").withColumn("blocks", F.ceil(F.col("members") / block).cast("int"))
-    own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
     work = (
         placed.join(stored(blocks, "bucket-sizes"), bucket)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("vec_id", *bucket, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("side"))
+        .select("first", *bucket, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("side"))
     )
     key = [*bucket, "low", "high"]
 
@@ -104,20 +107,22 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, signs:
         for (_, table, _, low, high), members in groupby(rows, key=lambda r: r[:5]):
             members = list(members)
             if len(members) > 1:
-                vectors = unit([m[7] for m in members])
-                ids, sides = np.array([m[6] for m in members], np.int64), np.array([m[5] for m in members]) if low < high else None
-                if found := link_block(ids, vectors, bucket_codes(vectors, signs, tables), table, sides, threshold):
+                _, _, _, _, _, sides, ids, copies, units, codes = zip(*members, strict=True)
+                vectors = np.frombuffer(b"".join(units)).reshape(len(members), -1)
+                sides = np.array(sides) if low < high else None
+                if found := link_block(np.array(ids), np.array(copies), vectors, np.array(codes), table, sides, threshold):
                     yield found
 
-    together = work.join(usable, "vec_id").repartition(*key).sortWithinPartitions(*key).select(*key, "side", "vec_id", "embedding")
-    links = stored(map_rows(together, compare, "vec_id long, n_links long, lowest long"), "vector-links")
-    counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("lowest").alias("b"))).withColumnRenamed("node", "vec_id")
+    together = work.join(units.drop("size"), "first").repartition(*key).sortWithinPartitions(*key).select(*key, "side", "first", "copies", "unit", "codes")
+    links = stored(map_rows(together, compare, "first long, n_links long, lowest long"), "vector-links")
+    counts = links.groupBy("first").agg(F.sum("n_links").alias("n_links"))
+    components = connected_components(links.select(F.col("first").alias("a"), F.col("lowest").alias("b"))).withColumnRenamed("node", "first")
+    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    classes = different.join(counts, "first", "left").join(components, "first", "left").select("same", n_links.alias("n_links"), F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "vec_id")
     return (
-        all_vectors.select("vec_id")
-        .join(counts, "vec_id", "left")
-        .join(components, "vec_id", "left")
+        all_vectors.select("vec_id", "same")
+        .join(stored(classes, "vector-classes"), "same", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
     )
 

@@ -131,6 +131,7 @@ def test_components_of_a_path_and_a_star(spark):
 def test_vectors_link_by_cosine(spark):
     rng = np.random.default_rng(3)
     rows = np.vstack([rng.standard_normal((60, 16)), *[c + 0.12 * rng.standard_normal((40, 16)) for c in rng.standard_normal((3, 16))]])
+    rows = np.vstack([rows, rows[50:70], rows[65:70]])  # exact copies
     odd = [None, [], [0.0] * 16, [None] * 16, [math.nan] * 16, [math.inf] * 16, [1.0, 2.0]]
     table = spark.createDataFrame([(i, r) for i, r in enumerate([*rows.tolist(), *odd])], "vec_id long, embedding array<double>")
     got = {r.vec_id: r for r in hyperplane_dedup.near_duplicate_vectors(table, block=16).collect()}
