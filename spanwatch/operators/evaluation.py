@@ -2,8 +2,9 @@
 
 Metrics over distinct score values need running sums in score order over the
 whole table.  A window without a partition would run in one task, so the
-running sums go through score buckets: per-bucket totals (one row per bucket)
-give each bucket's offset and the ranking happens inside each bucket.
+running sums go through ranges of scores that hold about equally many distinct
+scores: totals (one row per range) give each range's offset and the ranking
+happens inside each range.
 """
 
 from __future__ import annotations
@@ -12,34 +13,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwatch import config
+from spanwatch.operators.ranges import RANGE, in_ranges
 from spanwatch.operators.series import with_positions
 
-SCORE_BUCKETS = 1 << 16
 
-
-def score_curve(df: DataFrame, score: str = "p", label: str = "label", buckets: int = SCORE_BUCKETS) -> DataFrame:
+def score_curve(df: DataFrame, score: str = "p", label: str = "label") -> DataFrame:
     """One row per distinct score ``s`` with counts at ``s`` and at or above it.
 
     Columns: s, pos_at, neg_at, tp (positives with score >= s), predicted
-    (records with score >= s).  Scores are expected in [0, 1]; others are
-    clamped into the edge buckets, which keeps the result exact.
+    (records with score >= s).
     """
     at = df.groupBy(F.col(score).alias("s")).agg(
         F.sum(F.col(label).cast("long")).alias("pos_at"),
         F.count(F.lit(1)).alias("n_at"),
     ).withColumn("neg_at", F.col("n_at") - F.col("pos_at"))
-    b = F.least(F.greatest(F.floor(F.col("s") * buckets), F.lit(-1)), F.lit(buckets)).cast("long")
-    at = at.withColumn("_b", b)
-    totals = at.groupBy("_b").agg(F.sum("pos_at").alias("_bp"), F.sum("n_at").alias("_bn"))
-    above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    at = in_ranges(at, [F.col("s").desc()])
+    totals = at.groupBy(RANGE).agg(F.sum("pos_at").alias("_bp"), F.sum("n_at").alias("_bn"))
+    above = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
-        "_b",
+        RANGE,
         F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_tp0"),
         F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_pr0"),
     )
-    inside = Window.partitionBy("_b").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(RANGE).orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        at.join(totals, "_b")
+        at.join(totals, RANGE)
         .select(
             "s",
             "pos_at",

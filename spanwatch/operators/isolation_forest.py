@@ -1,11 +1,10 @@
 """Isolation forest per key (Liu, Ting and Zhou, 2008) as a Spark job.
 
-* Fit: each key keeps a bounded random pool of its rows (a seeded hash below
-  ``pool / n``), so a key with billions of rows still ships at most ``pool``
-  rows to the task that grows its trees.  The trees (``n_trees`` of them, each
-  on ``min(256, n)`` rows of the pool, depth at most ``ceil(log2 psi)``) are
-  grown with NumPy and stored as a table: one row per key with the packed
-  node arrays.
+* Fit: the rows of each key are numbered in a random order, and every tree draws
+  ``min(256, n)`` positions from all of them.  Only the drawn rows of a key, a
+  fixed number, meet in the task that grows its trees (depth at most
+  ``ceil(log2 psi)``) with NumPy.  The forest is a table: one row per key with
+  the packed node arrays.
 * Score: rows are salted into chunks of at most ``chunk_rows`` rows per key;
   the forest row is copied to each chunk and a co-grouped pandas function
   walks every row down every tree.  The score is ``2^(-E[h]/c(psi))``, higher
@@ -24,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spanwatch.operators.series import POS, with_positions
+
 EULER_GAMMA = 0.5772156649
 
 
@@ -65,17 +66,6 @@ def _grow(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> np.ndarray
     return np.asarray(nodes, dtype=float)
 
 
-def fit_forest(x: np.ndarray, n_trees: int, sample: int, seed: int) -> tuple[int, list[np.ndarray]]:
-    psi = min(sample, len(x))
-    depth = int(math.ceil(math.log2(max(psi, 2))))
-    rng = np.random.default_rng(seed)
-    trees = []
-    for _ in range(n_trees):
-        rows = rng.choice(len(x), size=psi, replace=False) if psi < len(x) else np.arange(len(x))
-        trees.append(_grow(x[rows], rng, depth))
-    return psi, trees
-
-
 def path_lengths(x: np.ndarray, tree: np.ndarray) -> np.ndarray:
     node = np.zeros(len(x), dtype=int)
     depth = np.zeros(len(x))
@@ -109,28 +99,34 @@ def fit(
     id_col: str,
     n_trees: int = 100,
     sample: int = 256,
-    pool: int = 65536,
     seed: int = 42,
 ) -> DataFrame:
-    """The forest table: one row per key with ``psi`` and the packed trees."""
+    """The forest table: one row per key with ``psi`` (rows in a tree) and the packed trees."""
     keys, features = list(keys), list(features)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    u = (F.abs(F.xxhash64(F.lit(seed), F.col(id_col))) % F.lit(1 << 30)) / F.lit(float(1 << 30))
-    pooled = df.join(counts, keys).filter(u < F.lit(float(pool)) / F.col("_n"))
+    shuffled = df.select(*keys, id_col, *features).withColumn("_h", F.xxhash64(F.lit(seed), F.col(id_col)))
+    numbered = with_positions(shuffled, keys, ["_h", id_col], F.shiftright("_h", 44))
+
+    def draw(rows: pd.Series, seeds: pd.Series) -> pd.Series:
+        rngs = (np.random.default_rng(s % 2**64) for s in seeds.tolist())
+        return pd.Series([rng.choice(n, min(n, sample), replace=False) for n, rng in zip(rows, rngs, strict=True)])
+
+    trees = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
+    positions = F.pandas_udf(draw, "array<long>")("_n", F.xxhash64(F.lit(seed), *keys, "_tree"))
+    drawn = numbered.join(trees.select(*keys, "_tree", F.explode(positions).alias(POS)), [*keys, POS])
     schema = T.StructType(
         [df.schema[k] for k in keys] + [T.StructField("psi", T.IntegerType()), T.StructField("forest", T.BinaryType())]
     )
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[features].to_numpy(dtype=float, na_value=0.0)
-        key_seed = _stable_seed(pdf, keys, seed)
-        psi, trees = fit_forest(x, n_trees, sample, key_seed)
+        rng = np.random.default_rng(_stable_seed(pdf, keys, seed))
+        samples = [t[features].to_numpy(dtype=float, na_value=0.0) for _, t in pdf.sort_values(["_tree", POS]).groupby("_tree")]
+        psi = len(samples[0])
         row = {k: [pdf[k].iloc[0]] for k in keys}
         row["psi"] = [psi]
-        row["forest"] = [pack(trees)]
+        row["forest"] = [pack([_grow(x, rng, math.ceil(math.log2(max(psi, 2)))) for x in samples])]
         return pd.DataFrame(row)
 
-    return pooled.select(*keys, id_col, *features).groupBy(*keys).applyInPandas(grow, schema)
+    return drawn.select(*keys, "_tree", POS, *features).groupBy(*keys).applyInPandas(grow, schema)
 
 
 def _stable_seed(pdf: pd.DataFrame, keys: list[str], seed: int) -> int:
@@ -166,7 +162,9 @@ def score(
         x = pdf[features].to_numpy(dtype=float, na_value=0.0)
         psi = int(fdf["psi"].iloc[0])
         trees = unpack(fdf["forest"].iloc[0])
-        mean_h = np.mean([path_lengths(x, t) for t in trees], axis=0)
+        mean_h = np.zeros(len(x))
+        for tree in trees:
+            mean_h += path_lengths(x, tree) / len(trees)
         c = float(average_path(np.array([psi]))[0])
         s = np.power(2.0, -mean_h / c) if c > 0 else np.full(len(x), 0.5)
         out = pdf[cols].copy()

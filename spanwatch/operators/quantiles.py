@@ -2,10 +2,9 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which fails for a group holding a large share of the rows.
-Here the values of each group are counted into equal-width buckets between the
-group's min and max; a running sum over the small bucket table locates the
-bucket holding each wanted rank, and only the distinct values of those buckets
-are ranked.  The result is the exact linear-interpolation quantile.
+Here the distinct values are cut into ranges that hold about equally many of
+them; a running sum over the small table of ranges locates the one holding each
+wanted rank, and only the distinct values of those ranges are ranked.  The result is the exact linear-interpolation quantile.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1 << 16
+from spanwatch.operators.ranges import RANGE, in_ranges
 
 
 def exact_quantiles(
@@ -23,7 +22,6 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     probs: dict[str, float],
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Per group of ``keys``: ``n`` and, per name in ``probs``, the quantile of ``value``.
 
@@ -33,22 +31,10 @@ def exact_quantiles(
     """
     keys = list(keys)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    )
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
-    bucket = F.when(
-        F.col("_hi") > F.col("_lo"),
-        F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)),
-    ).otherwise(F.lit(0)).cast("long")
-    distinct = (
-        vals.join(stats, keys)
-        .withColumn("_b", bucket)
-        .groupBy(*keys, "_b", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    per_bucket = distinct.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bn"))
-    run = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    distinct = in_ranges(vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")), [*keys, "_v"])
+    stats = distinct.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    per_bucket = distinct.groupBy(*keys, RANGE).agg(F.sum("_c").alias("_bn"))
+    run = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, 0)
     per_bucket = per_bucket.withColumn("_end", F.sum("_bn").over(run)).withColumn("_start", F.col("_end") - F.col("_bn"))
 
     names = list(probs)
@@ -76,12 +62,12 @@ def exact_quantiles(
     ranks = targets.select(*keys, F.explode(F.array("_r0", "_r1")).alias("_r")).distinct()
     wanted = ranks.join(per_bucket, keys).filter(
         (F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end"))
-    ).select(*keys, "_b", "_r", "_start")
-    cand = distinct.join(wanted.select(*keys, "_b", "_start").distinct(), [*keys, "_b"])
-    inside = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ).select(*keys, RANGE, "_r", "_start")
+    cand = distinct.join(wanted.select(*keys, RANGE, "_start").distinct(), [*keys, RANGE])
+    inside = Window.partitionBy(*keys, RANGE).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     cand = cand.withColumn("_cend", F.col("_start") + F.sum("_c").over(inside))
     cand = cand.withColumn("_cbeg", F.col("_cend") - F.col("_c"))
-    at_rank = cand.join(wanted.select(*keys, "_b", "_r"), [*keys, "_b"]).filter(
+    at_rank = cand.join(wanted.select(*keys, RANGE, "_r"), [*keys, RANGE]).filter(
         (F.col("_r") >= F.col("_cbeg")) & (F.col("_r") < F.col("_cend"))
     ).select(*keys, "_r", F.col("_v").alias("_rv"))
 

@@ -17,6 +17,8 @@ rows of each key are cut into chunks of consecutive rows:
    positions; the last ``k`` rows of each block are copied into the next one
    and dropped after the window.
 
+The numbered rows are stored once, and every later step starts from them.
+
 Only the count and summary tables are grouped by key alone, and they hold one
 row per bucket or chunk.  The chunk and bucket sizes are read from the session
 settings ``spanwatch.series.chunkRows`` and ``spanwatch.series.bucketSeconds``.
@@ -30,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwatch.functions.columns import seconds_since_epoch
+from spanwatch.workspace import materialize
 
 POS = "_pos"
 CHUNK = "_chunk"
@@ -115,6 +118,7 @@ class Series:
         self.chunk_rows = chunk_rows or chunk_rows_setting(df)
         if lookback >= self.chunk_rows:
             raise ValueError("lookback must be smaller than the chunk size")
+        self.is_stored = _prepared is None
         if _prepared is not None:
             self.df = _prepared
             return
@@ -123,7 +127,7 @@ class Series:
                 raise ValueError("give a time column or a bucket expression")
             seconds = _conf_int(df, "spanwatch.series.bucketSeconds", DEFAULT_BUCKET_SECONDS)
             bucket = time_bucket(ts, seconds)
-        self.df = with_positions(df, self.keys, order, bucket, self.chunk_rows)
+        self.df = materialize(with_positions(df, self.keys, order, bucket, self.chunk_rows))
 
     def _with(self, df: DataFrame) -> "Series":
         return Series(df, self.keys, [], lookback=self.lookback, chunk_rows=self.chunk_rows, _prepared=df)
@@ -196,7 +200,8 @@ class Series:
         for the window and dropped afterwards, so frames see across chunk edges.
         """
         c = self.chunk_rows
-        blocks = self.df.withColumn(BLOCK, F.floor(F.col(POS) / F.lit(c)).cast("long"))
+        rows = self.df if self.is_stored or not self.lookback else materialize(self.df)  # the halo reads it again
+        blocks = rows.withColumn(BLOCK, F.floor(F.col(POS) / F.lit(c)).cast("long"))
         df = blocks.withColumn(HALO, F.lit(False))
         if self.lookback > 0:
             halo = (

@@ -119,9 +119,10 @@ def test_ewma_matches_sequential_across_chunks(spark):
 def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     rows = [("hot", float(v)) for v in rng.normal(size=3000)] + [("dup", 1.0)] * 40 + [("dup", 2.0)] * 9
+    rows += [("crowded", 0.9999 + i * 1e-9) for i in range(990)] + [("crowded", 1e9 * i) for i in range(10)]
     rows += [("one", 5.0), ("two", 1.0), ("two", 4.0)] + [("nullish", None)]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r.k: r for r in exact_quantiles(df, ["k"], "v", {"q50": 0.5, "q90": 0.9}, buckets=64).collect()}
+    got = {r.k: r for r in exact_quantiles(df, ["k"], "v", {"q50": 0.5, "q90": 0.9}).collect()}
     pdf = pd.DataFrame(rows, columns=["k", "v"]).dropna()
     for key, g in pdf.groupby("k"):
         assert got[key].n == len(g)
