@@ -35,9 +35,9 @@ LIKENESS = 75
 COVERED = 32
 SEGMENTS = 256
 PARITY_BITS = 512
-#: Share of a set's segments that must occur elsewhere.  Linked sets share at
-#: least three quarters of their shingles; with 32 of them drawn by hash, fewer than a
-#: quarter would be shared with a probability below one in a million.
+#: Share of a set's segments in one band that must occur elsewhere.  Linked sets share
+#: at least three quarters of their shingles; with about 32 of them drawn by hash, fewer
+#: than a quarter would be shared with a probability below one in a million.
 SHARED = 0.25
 #: Sets drawn for each shingle to compare others with, before all pairs that are left.
 DELEGATES = 12
@@ -104,14 +104,22 @@ def parity(shingles: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
+def band_segments(shingles: np.ndarray) -> tuple[list[int], int, int]:
+    """The segments of a set in both bands that it is compared in, and how many each band has.
+
+    The lower band's segments come first and the upper band's last; those of both overlap.
+    """
+    size = len(shingles)  # the larger of two sets decides the band
+    lower, upper = (set(segments(shingles, b)) for b in (band(size), band(size * 100 // LIKENESS)))
+    return [*(lower - upper), *(lower & upper), *(upper - lower)], len(lower), len(upper)
+
+
 def _sketch(batches: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
     for batch in batches:
         rows = []
         for doc_id, text in batch:
             found = shingle_hashes(text)
-            bands = {band(len(found)), band(len(found) * 100 // LIKENESS)}  # the larger of two sets decides the band
-            keys = {key for b in bands for key in segments(found, b)}
-            rows.append((doc_id, len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), list(keys), parity(found)))
+            rows.append((doc_id, len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), *band_segments(found), parity(found)))
         yield rows
 
 
@@ -210,18 +218,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     and isn't in one component yet is compared, so no link between components is missed.
     """
     rows = docs.select("doc_id", text_or_empty().alias("text"))
-    sketched = stored(map_rows(rows, _sketch, "doc_id long, n_shingles long, set_id string, keys array<long>, parity array<long>"), "sketches")
+    sketched = stored(map_rows(rows, _sketch, "doc_id long, n_shingles long, set_id string, keys array<long>, n_lower int, n_upper int, parity array<long>"), "sketches")
     classes = stored(
         sketched.filter("n_shingles > 0 and doc_id is not null")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "keys", "parity")]),
+        .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "keys", "n_lower", "n_upper", "parity")]),
         "shingle-sets",
     )
-    # segments that occur in several sets, and the sets with enough of them
-    exploded = classes.select("doc_id", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
+    # segments that occur in several sets, and the sets with enough of them in either band
+    exploded = classes.select("doc_id", "n_lower", "n_upper", F.size("keys").alias("n_keys"), F.posexplode("keys").alias("at", "key"))
     common = exploded.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     shared = stored(exploded.join(common, "key"), "shared-segments")
-    typical = shared.groupBy("doc_id").agg((F.count("*") / F.max("n_keys")).alias("typical")).filter(F.col("typical") >= SHARED)
+    in_lower, in_upper = F.count_if(F.col("at") < F.col("n_lower")), F.count_if(F.col("at") >= F.col("n_keys") - F.col("n_upper"))
+    share = F.greatest(F.try_divide(in_lower, F.max("n_lower")), F.try_divide(in_upper, F.max("n_upper")))
+    typical = shared.groupBy("doc_id").agg(share.alias("typical")).filter(F.col("typical") >= SHARED)
     typical = stored(typical, "candidates")
     texts = rows.join(classes.select("doc_id", "set_id").join(typical.select("doc_id"), "doc_id"), "doc_id").select("doc_id", "set_id", "text")
     sets = stored(map_rows(texts, _sets, "doc_id long, shingles array<long>"), "candidate-sets")

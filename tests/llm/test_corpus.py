@@ -115,6 +115,15 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
     assert parity_join.similar_documents(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("seed", [1012, 3130, 4684, 4925])
+def test_near_duplicates_on_both_sides_of_a_band_edge_link(spark, seed):
+    draw = random.Random(seed)  # with these made-up words, the sets share few segments over both bands
+    text = [f"w{draw.randrange(10**6)}" for _ in range(66)]
+    longer = text[7:] + [f"w{draw.randrange(10**6)}" for _ in range(9)]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(longer))], "doc_id long, text string")
+    assert {(r.n_shingles, r.component_id) for r in parity_join.similar_documents(docs).collect()} == {(62, 1), (64, 1)}
+
+
 def test_parity_never_exceeds_the_difference():
     for _ in range(50):
         a, b = (parity_join.shingle_hashes(words(RANDOM.randrange(200), 30)) for _ in "ab")
