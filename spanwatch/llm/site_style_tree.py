@@ -7,11 +7,15 @@ child elements), its content by how rarely its texts recur on other pages.
 Places that are low in both, such as a teaser on every page, are removed from
 each page of the host, besides all elements that are no article text by their
 tag, role or class: menus, page headers and footers, sidebars, notices, adverts, forms, comments.
+Wrappers are often named after the sidebar beside the text, so a class or id alone
+doesn't remove what holds an article or main element, nor what holds most of the
+page's text, unless the page has its article elsewhere.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -28,13 +32,15 @@ IMPORTANCE = 0.5
 SEEN_PAGES = 8
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[a-zA-Z/!?][^>]*(?:>|\Z)|[^<]+|<""", re.S)
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|style|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCKS = set(
     "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup "
     "hr html legend li main menu nav ol optgroup option p pre search section select summary table tbody td tfoot th thead tr ul".split()
 )
+#: Stands for an article or main element among the elements around a text.
+ARTICLE = -1
 #: Elements that end when one of these begins beside them.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"}}
 OTHER_TAGS = set("head nav footer aside form button select option menu dialog search svg canvas object audio video".split())
@@ -49,16 +55,22 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): unescape(value.strip("\"'")).lower() for name, value in ATTRIBUTE.findall(source)}
 
 
-def _is_other(tag: str, attributes: dict[str, str], above: list[tuple[str, str, bool]]) -> bool:
-    """Whether an element holds something else than article text."""
-    in_article = any(t in ("article", "main") for t, _, _ in above)
-    names = set(re.findall(r"[a-z]+", attributes.get("class", "") + " " + attributes.get("id", "")))
+def _names(attributes: dict[str, str]) -> set[str]:
+    return set(re.findall(r"[a-z]+", attributes.get("class", "") + " " + attributes.get("id", "")))
+
+
+def _is_named_other(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    """Whether the class or id of an element speaks of something else than article text."""
+    names = _names(attributes)
+    return (bool(names & OTHER_NAMES) and tag not in ("html", "body", "article", "main")) or ("header" in names and not in_article and tag not in ("html", "body"))
+
+
+def _is_other(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    """Whether an element holds something else than article text by its tag or role, or isn't shown."""
     return (
         tag in OTHER_TAGS
         or (tag == "header" and not in_article)
         or attributes.get("role") in OTHER_ROLES
-        or (bool(names & OTHER_NAMES) and tag not in ("html", "body", "article", "main"))
-        or ("header" in names and not in_article and tag not in ("html", "body"))
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or "display:none" in attributes.get("style", "").replace(" ", "")
@@ -71,19 +83,21 @@ def page_blocks(html: str) -> tuple[list[tuple[str, str]], dict[str, list[str]]]
     Elements that are no article text by their nature are left out.  White space
     in a block is one space.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, place, left out
-    blocks: list[tuple[str, str]] = []
-    children: dict[str, list[str]] = {}
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, place, left out, elements named as other text around it, and ARTICLE
+    blocks: list[tuple[str, str, tuple[int, ...]]] = []
+    layout: list[tuple[str, str, tuple[int, ...]]] = []
+    in_articles: list[bool] = []  # of each element named as other text
+    with_article: set[int] = set()
     words: list[str] = []
-    at, place = 0, ""
+    at, place, named = 0, "", ()
 
     def close_block() -> None:
         if text := " ".join("".join(words).split()):
-            blocks.append((place, text))
+            blocks.append((place, text, named))
         words.clear()
 
     def leave(depth: int) -> None:
-        if any(tag in BLOCKS or out for tag, _, out in stack[depth:]):
+        if any(tag in BLOCKS or out or around != (stack[depth - 1][3] if depth else ()) for tag, _, out, around in stack[depth:]):
             close_block()
         del stack[depth:]
 
@@ -93,7 +107,7 @@ def page_blocks(html: str) -> tuple[list[tuple[str, str]], dict[str, list[str]]]
         if not tag:
             if not out and not re.match(r"<[a-zA-Z/!?]", token[0]):
                 if not words:
-                    place = stack[-1][1] if stack else ""
+                    place, named = (stack[-1][1], stack[-1][3]) if stack else ("", ())
                 words.append(unescape(token[0]))
         elif token[1]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
@@ -109,22 +123,41 @@ def page_blocks(html: str) -> tuple[list[tuple[str, str]], dict[str, list[str]]]
                 words.append(" ")
         else:
             if tag in BLOCKS:
-                if any(t == "p" for t, _, _ in stack):
+                if any(s[0] == "p" for s in stack):
                     leave(max(i for i, s in enumerate(stack) if s[0] == "p"))
                 if stack and tag in CLOSED_BY.get(stack[-1][0], ()):
                     leave(len(stack) - 1)
                 close_block()
             attributes = _attributes(token[3])
-            out = (bool(stack) and stack[-1][2]) or _is_other(tag, attributes, stack)
-            if out and not (stack and stack[-1][2]):
+            _, above, left_out, around = stack[-1] if stack else ("", "", False, ())
+            in_article = any(s[0] in ("article", "main") for s in stack)
+            out = left_out or _is_other(tag, attributes, in_article)
+            if not out and _is_named_other(tag, attributes, in_article):
+                close_block()
+                around = (*around, len(in_articles))
+                in_articles.append(ARTICLE in around)
+            if out and not left_out:
                 close_block()
-            above = stack[-1][1] if stack else ""
+            if not out and tag in ("article", "main") and not _names(attributes) & OTHER_NAMES:
+                with_article.update(around)
+                around = (*around, ARTICLE)
             label = above if tag not in BLOCKS else f"{above}/{tag}" + "".join(f".{c}" for c in sorted(set(attributes.get("class", "").split())))
             if not out and label != above:
-                children.setdefault(above, []).append(label)
-            stack.append((tag, label, out))
+                layout.append((above, label, around))
+            stack.append((tag, label, out, around))
     close_block()
-    return blocks, children
+
+    sizes = Counter()
+    for _, text, around in blocks:
+        for i in set(around):
+            sizes[i] += len(text)
+    most = sum(len(text) for _, text, _ in blocks) / 2
+    other = {i for i, inside in enumerate(in_articles) if i not in with_article and (sizes[i] <= most or (sizes[ARTICLE] and not inside))}
+    children: dict[str, list[str]] = {}
+    for above, label, around in layout:
+        if other.isdisjoint(around):
+            children.setdefault(above, []).append(label)
+    return [(place, text) for place, text, around in blocks if other.isdisjoint(around)], children
 
 
 def _nodes(batches: Iterator[list[tuple]]) -> Iterator[list[tuple]]:

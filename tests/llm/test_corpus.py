@@ -229,3 +229,17 @@ def test_articles_without_the_rest_of_the_page(spark):
     lines = got[3].text.split("\n")
     assert lines[0] == "Title 3" and lines[1].startswith("First w") and lines[1].endswith("line") and lines[2:] == ["A < B", "3", "two"]
     assert (got[50].text, got[51].text, got[52].n_chars) == ("", "plain text", 0)
+
+
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ("<div class='content-sidebar-wrap'><article><p>Short</article><div class=sidebar>All our other stories</div></div>", ["Short"]),
+        ("<div id=page class='post has-sidebar'><h1>Title</h1><p>The story itself</div><div class=sidebar>Links</div>", ["Title", "The story itself"]),
+        ("<div class=comments><article class=comment>Nice</article></div><p>The story itself", ["The story itself"]),
+        ("<p>To the <a href='/hidden-lakes'>lakes</a> and <a href=/hidden title='a hidden role=menu'>back</a><p data-hidden=no>Then home<p hidden>Never", ["To the lakes and back", "Then home"]),
+        ("<p>One <span class=ad>buy</span> line", ["One", "line"]),
+    ],
+)
+def test_names_alone_remove_no_article(html, texts):
+    assert [text for _, text in site_style_tree.page_blocks(html)[0]] == texts
