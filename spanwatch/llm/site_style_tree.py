@@ -4,9 +4,12 @@ The pages of one host are merged into one tree: elements in the same place, with
 the same tags and classes above them, are one node.  A node matters if its pages
 differ there.  Its presentation is measured by the entropy of its layouts (the
 child elements), its content by how rarely its texts recur on other pages.
+Headings, paragraphs and lists are judged with the element that holds them.
 Places that are low in both, such as a teaser on every page, are removed from
-each page of the host, besides all elements that are no article text by their
-tag, role or class: menus, page headers and footers, sidebars, notices, adverts, forms, comments.
+each page of the host, unless they are inside an article or main element or make
+up most of the page, as in copies of one article.  All elements that are no article
+text by their tag, role or class go as well: menus, page headers and footers,
+sidebars, notices, adverts, forms, comments.
 Wrappers are often named after the sidebar beside the text, so a class or id alone
 doesn't remove what holds an article or main element, nor what holds most of the
 page's text, unless the page has its article elsewhere.
@@ -17,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import xxhash
@@ -41,6 +45,8 @@ BLOCKS = set(
 )
 #: Stands for an article or main element among the elements around a text.
 ARTICLE = -1
+#: Elements without a class that are judged with the element around them.
+TEXT_PARTS = re.compile(r"(?:/(?:h[1-6]|p|pre|blockquote|ul|ol|li|dl|dt|dd|table|tbody|thead|tfoot|tr|td|th|caption|figure|figcaption))+\Z")
 #: Elements that end when one of these begins beside them.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"}}
 OTHER_TAGS = set("head nav footer aside form button select option menu dialog search svg canvas object audio video".split())
@@ -160,12 +166,22 @@ def page_blocks(html: str) -> tuple[list[tuple[str, str]], dict[str, list[str]]]
     return [(place, text) for place, text, around in blocks if other.isdisjoint(around)], children
 
 
+@lru_cache(maxsize=1 << 14)
+def judged_place(place: str) -> str:
+    """The place that a text is judged with; empty for texts in articles, which always stay."""
+    for classes in re.findall(r"/(?:article|main)(\.[^/]*)?(?=/|\Z)", place):
+        if not set(re.findall(r"[a-z]+", classes)) & OTHER_NAMES:
+            return ""
+    return TEXT_PARTS.sub("", place)
+
+
 def _nodes(batches: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
     """(host, place, whether a layout, hash) once for each page; the empty place stands for the page."""
     for batch in batches:
         rows = []
         for host, html in batch:
             blocks, children = page_blocks(html)
+            blocks = [(judged_place(place), text) for place, text in blocks]
             places = {place for place, _ in blocks} | {""}
             rows += {(host, place, True, xxhash.xxh3_64_intdigest("\n".join(children.get(place, ()))) - 2**63) for place in places}
             rows += {(host, place, False, xxhash.xxh3_64_intdigest(text) - 2**63) for place, text in blocks}
@@ -196,7 +212,11 @@ def _extract(batches: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
         rows = []
         for page_id, url, html, places in batch:
             removed = set(places or ())
-            text = "\n".join(text for place, text in page_blocks(html)[0] if place not in removed)
+            blocks = page_blocks(html)[0]
+            kept = [text for place, text in blocks if judged_place(place) not in removed]
+            if 2 * sum(map(len, kept)) < sum(len(text) for _, text in blocks):
+                kept = [text for _, text in blocks]
+            text = "\n".join(kept)
             rows.append((page_id, url, text, len(text)))
         yield rows
 

@@ -243,3 +243,20 @@ def test_articles_without_the_rest_of_the_page(spark):
 )
 def test_names_alone_remove_no_article(html, texts):
     assert [text for _, text in site_style_tree.page_blocks(html)[0]] == texts
+
+
+def test_recurring_article_text_stays(spark):
+    teaser = "<div class=x1><p>Our best offers</div>"
+    bodies = {
+        "copies.example": lambda i: "<article><h1>Title</h1><p>One story for all pages</article>",
+        "bare-copies.example": lambda i: "<div class=post><h1>Title</h1><p>One story for all pages</div>",
+        "headings.example": lambda i: f"<article><h2>Summary</h2><p>Story {i}<h2>Method</h2><p>How {i}</article>",
+        "bare-headings.example": lambda i: f"<div class=post><h2>Summary</h2><p>Story {i} is long<h2>Method</h2><p>How {i} was made</div>",
+    }
+    pages = [(f"http://{host}/{i}", f"<body>{teaser}{body(i)}") for host, body in bodies.items() for i in range(12)]
+    table = spark.createDataFrame([(n, *page) for n, page in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.url: r.text.split("\n") for r in site_style_tree.extract_articles(table).collect()}
+    assert got["http://copies.example/3"] == ["Title", "One story for all pages"]
+    assert got["http://bare-copies.example/3"][-2:] == ["Title", "One story for all pages"]
+    assert got["http://headings.example/3"] == ["Summary", "Story 3", "Method", "How 3"]
+    assert got["http://bare-headings.example/3"] == ["Summary", "Story 3 is long", "Method", "How 3 was made"]
