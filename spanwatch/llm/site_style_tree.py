@@ -32,7 +32,7 @@ from spanwatch.sources.tables import read_table
 
 #: Places with less importance than this, from 0 to 1, are removed ...
 IMPORTANCE = 0.5
-#: ... if they are on so many pages of their host, and on one in a hundred.
+#: ... if they are on so many pages of their host.
 SEEN_PAGES = 8
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[a-zA-Z/!?][^>]*(?:>|\Z)|[^<]+|<""", re.S)
@@ -176,35 +176,34 @@ def judged_place(place: str) -> str:
 
 
 def _nodes(batches: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
-    """(host, place, whether a layout, hash) once for each page; the empty place stands for the page."""
+    """(host, page, place, whether a layout, hash) once for each page and judged place."""
     for batch in batches:
         rows = []
-        for host, html in batch:
+        for host, page, html in batch:
             blocks, children = page_blocks(html)
-            blocks = [(judged_place(place), text) for place, text in blocks]
-            places = {place for place, _ in blocks} | {""}
-            rows += {(host, place, True, xxhash.xxh3_64_intdigest("\n".join(children.get(place, ()))) - 2**63) for place in places}
-            rows += {(host, place, False, xxhash.xxh3_64_intdigest(text) - 2**63) for place, text in blocks}
+            judged = {(place, text) for at, text in blocks if (place := judged_place(at))}
+            rows += {(host, page, place, True, xxhash.xxh3_64_intdigest("\n".join(children.get(place, ()))) - 2**63) for place, _ in judged}
+            rows += {(host, page, place, False, xxhash.xxh3_64_intdigest(text) - 2**63) for place, text in judged}
         yield rows
 
 
-def unimportant_places(pages: DataFrame) -> DataFrame:
-    """(host, places) to remove; ``pages`` has host and html."""
-    nodes = map_rows(pages.select("host", "html"), _nodes, "host string, place string, layout boolean, hash long")
+def unimportant_places(nodes: DataFrame) -> DataFrame:
+    """(host, place) to remove; ``nodes`` has host, place, layout and hash."""
     counted = nodes.groupBy("host", "place", "layout", "hash").agg(F.count("*").alias("n"))
     own = F.when(F.col("layout"), F.col("n"))
-    merged = stored(
-        counted.groupBy("host", "place").agg(
-            F.sum(own).alias("pages"), F.sum(own * F.ln(own)).alias("alike"), F.avg(F.when(~F.col("layout"), F.ln("n"))).alias("recurring")
-        ),
-        "style-tree",
+    merged = counted.groupBy("host", "place").agg(
+        F.sum(own).alias("pages"), F.sum(own * F.ln(own)).alias("alike"), F.avg(F.when(~F.col("layout"), F.ln("n"))).alias("recurring")
     )
-    whole = merged.filter("place = ''").select("host", F.col("pages").alias("of"))
     scale = F.ln("pages")
     presentation, content = 1 - F.col("alike") / F.col("pages") / scale, 1 - F.col("recurring") / scale
-    seen = merged.filter((F.col("place") != "") & (F.col("pages") >= SEEN_PAGES)).join(whole, "host").filter("100 * pages >= of")
-    # at most a hundred times as many places as an average page has
-    return seen.filter((presentation < IMPORTANCE) & (content < IMPORTANCE)).groupBy("host").agg(F.collect_list("place").alias("places"))
+    return merged.filter(F.col("pages") >= SEEN_PAGES).filter((presentation < IMPORTANCE) & (content < IMPORTANCE)).select("host", "place")
+
+
+def removed_places(pages: DataFrame) -> DataFrame:
+    """(host, page, places) of the pages that have places to remove; ``pages`` has host, page and html."""
+    nodes = stored(map_rows(pages.select("host", "page", "html"), _nodes, "host string, page string, place string, layout boolean, hash long"), "style-tree")
+    unimportant = stored(unimportant_places(nodes), "unimportant-places")
+    return nodes.filter("layout").join(unimportant, ["host", "place"]).groupBy("host", "page").agg(F.collect_set("place").alias("places"))
 
 
 def _extract(batches: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
@@ -229,9 +228,10 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     Pages without a host in their url are read without a style tree.
     """
     html = F.coalesce("html", F.lit(""))
-    hosted = pages.select("page_id", "url", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)).alias("host"), html.alias("html"))
-    removed = stored(unimportant_places(hosted.filter("host != ''")), "removed-places")
-    return map_rows(hosted.join(removed, "host", "left").select("page_id", "url", "html", "places"), _extract, "page_id long, url string, text string, n_chars long")
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    hosted = pages.select("page_id", "url", host.alias("host"), F.md5(html).alias("page"), html.alias("html"))
+    removed = stored(removed_places(hosted.filter("host != ''")), "removed-places")
+    return map_rows(hosted.join(removed, ["host", "page"], "left").select("page_id", "url", "html", "places"), _extract, "page_id long, url string, text string, n_chars long")
 
 
 def page_articles(spark: SparkSession, tables: str) -> DataFrame:

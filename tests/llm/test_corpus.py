@@ -260,3 +260,11 @@ def test_recurring_article_text_stays(spark):
     assert got["http://bare-copies.example/3"][-2:] == ["Title", "One story for all pages"]
     assert got["http://headings.example/3"] == ["Summary", "Story 3", "Method", "How 3"]
     assert got["http://bare-headings.example/3"] == ["Summary", "Story 3 is long", "Method", "How 3 was made"]
+
+
+def test_teasers_of_a_rare_template_go_on_large_hosts(spark):
+    rare = [f"<div class=x1><p>Our best offers</div><article><p>Story {i} of the rare template</article>" for i in range(10)]
+    pages = rare + [f"<article><p>Story {i}</article>" for i in range(1100)]
+    table = spark.createDataFrame([(i, f"http://site.example/{i}", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in site_style_tree.extract_articles(table).collect()}
+    assert len(got) == len(pages) and got[3] == "Story 3 of the rare template" and got[13] == "Story 3"
