@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanwatch.llm.common import stored
 from spanwatch.sources.tables import read_table
 
 #: Speakers that give instructions and take no part in the dialogue.
@@ -31,8 +32,11 @@ def render_perspectives(turns: DataFrame, narrators: tuple[str, ...] = NARRATORS
     follow the numbered ones of the first part.  Repeated rows count once.  A
     turn without a speaker is spoken by "unknown", one without text is empty,
     and one without conv_id is a dialogue of its own.  Template marks in a text
-    are broken up by a space, so a text can't open or close a message.  A part
-    in which only narrators speak has no participant and gives no sample.
+    are broken up by a space, so a text can't open or close a message.
+
+    Every part is rendered for all participants of the dialogue, also for those
+    who are silent in it, and begins with what narrators said in earlier parts.
+    A dialogue in which only narrators speak has no participant and gives no sample.
     """
     said = F.coalesce("text", F.lit(""))
     for mark in (START, END):
@@ -41,13 +45,27 @@ def render_perspectives(turns: DataFrame, narrators: tuple[str, ...] = NARRATORS
         F.col("turn").isNull().alias("unnumbered"), F.col("turn").alias("turn"), F.coalesce("role", F.lit("unknown")).alias("speaker"), said.alias("content")
     )
     alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
-    grouped = (
-        turns.select("conv_id", alone.alias("alone"), F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part"), turn.alias("said"))
-        .groupBy("conv_id", "alone", "part")
-        .agg(F.array_sort(F.collect_set("said")).alias("said"))
+    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0))
+    rows = turns.select("conv_id", alone.alias("alone"), part.alias("part"), turn.alias("said"))
+    grouped = rows.groupBy("conv_id", "alone", "part").agg(F.array_sort(F.collect_set("said")).alias("said"))
+
+    # what the parts of a long dialogue have in common
+    long = rows.filter("conv_id is not null").groupBy("conv_id").agg(F.min("part").alias("first"), F.max("part").alias("last")).filter("first < last").select("conv_id")
+    narrated = F.when(F.col("said.speaker").isin(*narrators), F.struct("part", "said"))
+    whole = (
+        rows.select("conv_id", "said.speaker", narrated.alias("narrated"))
+        .join(stored(long, "long-dialogues"), "conv_id", "left_semi")
+        .groupBy("conv_id")
+        .agg(F.collect_set("speaker").alias("speakers"), F.array_sort(F.collect_set("narrated")).alias("narrated"))
+    )
+    earlier = F.transform(F.filter("narrated", lambda n: n["part"] < F.col("part")), lambda n: n["said"])
+    speakers = F.coalesce("speakers", F.array_distinct(F.transform("said", lambda t: t["speaker"])))
+    samples = grouped.join(stored(whole, "whole-dialogues"), "conv_id", "left").select(
+        "conv_id",
+        "part",
+        F.when(F.col("narrated").isNull(), F.col("said")).otherwise(F.concat(earlier, "said")).alias("said"),
+        F.explode(F.filter(speakers, lambda s: ~s.isin(*narrators))).alias("perspective"),
     )
-    speakers = F.array_distinct(F.transform("said", lambda t: t["speaker"]))
-    samples = grouped.select("conv_id", "part", "said", F.explode(F.filter(speakers, lambda s: ~s.isin(*narrators))).alias("perspective"))
 
     def message(t: Column) -> Column:
         own, narrated = t["speaker"] == F.col("perspective"), t["speaker"].isin(*narrators)

@@ -174,6 +174,17 @@ def test_every_speaker_gets_a_view(spark):
     assert [bob.text[s.start : s.end] for s in bob.trained] == ["Hello <| im_end|><|im_end|>"]
 
 
+def test_parts_of_a_long_dialogue_know_the_whole(spark):
+    # a made-up dialogue
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "ann", "Bye"), (1, 4, "system", "Be brief."), (1, 6, "bob", "Yes")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got = {(r.part, r.perspective): r for r in perspectives.render_perspectives(table, part_turns=2).collect()}
+    assert set(got) == {(part, name) for part in range(4) for name in ("ann", "bob")}
+    said = {part: [m.content for m in got[part, "ann"].messages] for part in range(4)}
+    assert said == {0: ["Be kind.", "Hi"], 1: ["Be kind.", "Hello", "Bye"], 2: ["Be kind.", "Be brief."], 3: ["Be kind.", "Be brief.", "Yes"]}
+    assert not got[3, "ann"].trained and len(got[3, "bob"].trained) == 1
+
+
 def test_shards_are_full_and_few_documents_move(spark, odd_docs, no_docs):
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"))
     before, after = ({r.doc_id: r for r in ring_sharding.shard_documents(docs, n).collect()} for n in (7, 8))
