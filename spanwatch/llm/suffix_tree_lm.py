@@ -3,13 +3,13 @@
 A state of the tree is the words before the next one, as many as help to predict
 it.  A context of up to DEPTH words becomes a state if the training texts are
 clearly more probable with its own distribution of next words than with that of
-its longest suffix in the tree: if their divergence, weighted by how often the
-context occurs, reaches GAIN.  Every word is predicted from the longest state that the
+its longest suffix in the tree: if their divergence, times the occurrences of the
+context, is worth the PRICE of what the state stores.  Every word is predicted from the longest state that the
 words before it end in.
 
-Distributions are smoothed.  A state takes DISCOUNT off every count of a next word
-that it saw at least twice, and hands what that frees to the distribution of its
-own suffix, down to the shares of single words.
+Distributions are smoothed.  A state takes DISCOUNT off the count of every next
+word that it knows, and hands what that frees to the distribution of its own
+suffix, down to the shares of single words.
 
 On the way from the root to its state, a word's log-probability changes by one
 step at each state that it passes.  A step depends on the n-gram of context and
@@ -38,8 +38,11 @@ from spanwatch.sources.tables import read_table
 DEPTH = 3
 #: Occurrences of a context before it can become a state.
 OCCURRENCES = 4
-#: Gain in log-likelihood (natural logarithm) that makes a context a state.
-GAIN = 6.0
+#: Occurrences of a word after a context before the state knows it.
+AGAIN = 2
+#: Divergence (in natural logarithms, over all occurrences) that a state must bring for itself and for each word that it knows.
+PRICE = 1.5
+#: Taken off each count of a known next word.
 DISCOUNT = 0.8
 #: N-grams that each task looks up by itself, at most; 24 bytes each.
 SHORT_LIST = 1 << 18
@@ -61,34 +64,40 @@ class SuffixTree:
     unknown: float
 
 
-def _longer(texts: DataFrame, shorter: DataFrame, length: int, occurrences: int) -> DataFrame:
-    """N-grams that occur at least twice after a context that can become a state, with what is known of both parts."""
-    contexts = shorter.filter(F.col("n") >= occurrences)
-    again = shorter.filter("n >= 2")
-    counted = count_ngrams(texts, tokens, length, IdFilter.of(contexts), IdFilter.of(again)).filter("n >= 2")
-    return counted.join(contexts.select(F.col("id").alias("prefix"), F.col("n").alias("context_n")), "prefix").join(again.select(F.col("id").alias("suffix"), F.col("log_p").alias("suffix_log_p")), "suffix")
+def _contexts(next_words: DataFrame, shorter: DataFrame, occurrences: int, price: float, discount: float) -> DataFrame:
+    """(prefix, n, backoff) of the contexts that become states.
+
+    The divergence from the context's suffix is measured over the next words that it
+    has seen often enough, each by itself, and all others together.
+    """
+    n, share = F.col("n"), F.exp("suffix_log_p")
+    seen = next_words.groupBy("prefix").agg(F.count("*").alias("words"), F.sum("n").alias("seen"), F.sum(n * (F.log(n) - F.col("suffix_log_p"))).alias("by_words"), F.sum(share).alias("share"))
+    totals = shorter.filter(n >= occurrences).select(F.col("id").alias("prefix"), "n")
+    others = n - F.col("seen")
+    by_others = F.when(others > 0, others * (F.log(others) - F.log(1 - F.col("share")))).otherwise(0)
+    divergence = F.col("by_words") + by_others - n * F.log(n)
+    freed = 1 - (F.col("seen") - discount * F.col("words")) / n
+    return seen.join(totals, "prefix").filter(divergence >= price * (1 + F.col("words"))).select("prefix", "n", F.log(freed).alias("backoff"))
 
 
-def grow_tree(texts: DataFrame, depth: int = DEPTH, occurrences: int = OCCURRENCES, gain: float = GAIN, discount: float = DISCOUNT) -> SuffixTree:
+def grow_tree(texts: DataFrame, depth: int = DEPTH, occurrences: int = OCCURRENCES, again: int = AGAIN, price: float = PRICE, discount: float = DISCOUNT) -> SuffixTree:
     """The tree of the training ``texts``, which have text (none missing) and word_group (0)."""
     words = stored(count_ngrams(texts, tokens, 1).select(ngram_id("prefix", "suffix").alias("id"), "n"), "token-counts")
     total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     spread = total + 0.5 * (different + 1)
-    log_p = F.log((F.col("n") + 0.5) / spread)
-    level = words.withColumn("log_p", log_p)
-    values = [level.select("id", "n", F.col("log_p").alias("base"), F.lit(0.0).alias("step"))]
+    shorter = words.withColumn("log_p", F.log((F.col("n") + 0.5) / spread))
+    values = [shorter.select("id", "n", F.col("log_p").alias("base"), F.lit(0.0).alias("step"))]
     for length in range(2, depth + 2):
-        found = stored(_longer(texts, level, length, occurrences).withColumn("id", ngram_id("prefix", "suffix")), f"contexts-{length - 1}")
-        kept = (F.col("n") - discount) / F.col("context_n")
-        freed = found.groupBy("prefix", "context_n").agg((1 - F.sum(kept)).alias("freed"))
-        smoothed = found.join(freed.select("prefix", "freed"), "prefix").withColumn("own_log_p", F.log(kept + F.col("freed") * F.exp("suffix_log_p")))
-        better = F.sum(F.col("n") * (F.col("own_log_p") - F.col("suffix_log_p"))) + (F.max("context_n") - F.sum("n")) * F.log(F.max("freed"))
-        states = stored(smoothed.groupBy("prefix").agg(F.max("context_n").alias("n"), F.log(F.max("freed")).alias("backoff"), better.alias("better")).filter(F.col("better") >= gain), f"states-{length - 1}")
-        placed = smoothed.join(states.select("prefix", "backoff"), "prefix", "left")
-        level = stored(placed.select("id", "n", F.when(F.col("backoff").isNotNull(), F.col("own_log_p")).otherwise(F.col("suffix_log_p")).alias("log_p"), "backoff", "suffix_log_p"), f"next-words-{length - 1}")
-        nothing = F.lit(None).cast("double").alias("base")
-        values.append(states.select(F.col("prefix").alias("id"), "n", nothing, F.col("backoff").alias("step")))
-        values.append(level.filter("backoff is not null").select("id", "n", nothing, (F.col("log_p") - F.col("suffix_log_p") - F.col("backoff")).alias("step")))
+        often = shorter.filter(F.col("n") >= again)
+        counted = count_ngrams(texts, tokens, length, IdFilter.of(shorter.filter(F.col("n") >= occurrences)), IdFilter.of(often)).filter(F.col("n") >= again)
+        suffixes = often.select(F.col("id").alias("suffix"), F.col("log_p").alias("suffix_log_p"))
+        next_words = stored(counted.join(suffixes, "suffix").select("prefix", ngram_id("prefix", "suffix").alias("id"), "n", "suffix_log_p"), f"next-words-{length - 1}")
+        states = stored(_contexts(next_words, shorter, occurrences, price, discount), f"states-{length - 1}")
+        placed = next_words.join(states.withColumnRenamed("n", "context_n"), "prefix", "left")
+        own = F.log((F.col("n") - discount) / F.col("context_n") + F.exp(F.col("backoff") + F.col("suffix_log_p")))
+        shorter = stored(placed.select("id", "n", F.coalesce(own, "suffix_log_p").alias("log_p"), (own - F.col("suffix_log_p") - F.col("backoff")).alias("step")), f"placed-words-{length - 1}")
+        no_base = F.lit(None).cast("double").alias("base")
+        values += [states.select(F.col("prefix").alias("id"), "n", no_base, F.col("backoff").alias("step")), shorter.filter("step is not null").select("id", "n", no_base, "step")]
     by_id = reduce(DataFrame.unionByName, values).groupBy("id").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.sum("step").alias("step"))
     return SuffixTree(stored(by_id, "tree-values"), total, float(np.log(0.5 / spread)))
 

@@ -141,18 +141,22 @@ class PlainTree:
         for context in sorted(self.after, key=len):
             counts = self.after[context]
             if counts.total() >= suffix_tree_lm.OCCURRENCES:
-                gain = sum(n * (self.log_p(context, w, context) - self.log_p(context[1:], w)) for w, n in counts.items())
-                if gain >= suffix_tree_lm.GAIN:
+                total, known = counts.total(), {w: n for w, n in counts.items() if n >= suffix_tree_lm.AGAIN}
+                suffix = {w: self.log_p(context[1:], w) for w in known}
+                divergence = sum(n * (math.log(n / total) - suffix[w]) for w, n in known.items())
+                if others := total - sum(known.values()):
+                    divergence += others * math.log(others / total / (1 - sum(map(math.exp, suffix.values()))))
+                if known and divergence >= suffix_tree_lm.PRICE * (1 + len(known)):
                     self.states.add(context)
 
-    def log_p(self, context: tuple, word: str | None, state: tuple | None = None) -> float:
-        """The word's log-probability in ``state``, by default the longest one that the context ends in."""
-        while state is None and context and context not in self.states:
+    def log_p(self, context: tuple, word: str | None) -> float:
+        """The word's log-probability in the longest state that the context ends in."""
+        while context and context not in self.states:
             context = context[1:]
         if not context:
             return math.log((self.words[word] + 0.5) / (self.words.total() + 0.5 * (len(self.words) + 1)))
         counts = self.after[context]
-        kept = {w: (n - suffix_tree_lm.DISCOUNT) / counts.total() for w, n in counts.items() if n >= 2}
+        kept = {w: (n - suffix_tree_lm.DISCOUNT) / counts.total() for w, n in counts.items() if n >= suffix_tree_lm.AGAIN}
         return math.log(kept.get(word, 0) + (1 - sum(kept.values())) * math.exp(self.log_p(context[1:], word)))
 
 
