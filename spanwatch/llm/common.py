@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so once its driver's JVM has collected the plans that made them, which can
+    take half an hour if nothing asks for it.  Results that are still in use stay.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def other_columns(df: DataFrame, taken: Iterable[str]) -> list[str]:
     """The columns of ``df`` whose names don't clash with the names in ``taken``."""
     names = {c.lower() for c in taken}

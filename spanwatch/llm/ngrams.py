@@ -21,9 +21,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import BooleanType, LongType
 
 #: Ids are looked up in bit maps of 2**FILTER_BITS bits (16 MiB).
 FILTER_BITS = 27
@@ -169,6 +169,15 @@ class IdFilter:
         at = ids >> np.uint64(64 - FILTER_BITS)
         return (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
+    def holds(self, column: str, spark: SparkSession) -> Column:
+        """``may_hold`` for a column of ids."""
+        shipped = spark.sparkContext.broadcast(self)
+
+        def test(ids: pd.Series) -> pd.Series:
+            return pd.Series(shipped.value.may_hold(ids.to_numpy(np.int64).view(np.uint64)))
+
+        return F.pandas_udf(test, BooleanType())(column)
+
     @classmethod
     def of(cls, ids: DataFrame) -> IdFilter:
         """The filter for the column ``id``.  At most 2**(FILTER_BITS - 6) rows reach Spark's driver, however many ids there are."""

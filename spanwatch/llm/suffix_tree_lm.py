@@ -30,12 +30,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanwatch.llm.common import stored, text_or_empty
+from spanwatch.llm.common import release_shuffles, stored, text_or_empty
 from spanwatch.llm.ngrams import IdFilter, Splitter, Words, count_ngrams, joined_ids, ngram_id, text_slices
 from spanwatch.sources.tables import read_table
 
 #: Words in the longest context.
-DEPTH = 3
+DEPTH = 2
 #: Occurrences of a context before it can become a state.
 OCCURRENCES = 4
 #: Occurrences of a word after a context before the state knows it.
@@ -93,13 +93,18 @@ def grow_tree(texts: DataFrame, depth: int = DEPTH, occurrences: int = OCCURRENC
         suffixes = often.select(F.col("id").alias("suffix"), F.col("log_p").alias("suffix_log_p"))
         next_words = stored(counted.join(suffixes, "suffix").select("prefix", ngram_id("prefix", "suffix").alias("id"), "n", "suffix_log_p"), f"next-words-{length - 1}")
         states = stored(_contexts(next_words, shorter, occurrences, price, discount), f"states-{length - 1}")
-        placed = next_words.join(states.withColumnRenamed("n", "context_n"), "prefix", "left")
+        release_shuffles(texts.sparkSession)
+        of_states = next_words.filter(IdFilter.of(states.select(F.col("prefix").alias("id"))).holds("prefix", texts.sparkSession)).join(states.withColumnRenamed("n", "context_n"), "prefix")
         own = F.log((F.col("n") - discount) / F.col("context_n") + F.exp(F.col("backoff") + F.col("suffix_log_p")))
-        shorter = stored(placed.select("id", "n", F.coalesce(own, "suffix_log_p").alias("log_p"), (own - F.col("suffix_log_p") - F.col("backoff")).alias("step")), f"placed-words-{length - 1}")
+        known = stored(of_states.select("id", "n", (own - F.col("suffix_log_p")).alias("gain"), "backoff"), f"known-words-{length - 1}")
         no_base = F.lit(None).cast("double").alias("base")
-        values += [states.select(F.col("prefix").alias("id"), "n", no_base, F.col("backoff").alias("step")), shorter.filter("step is not null").select("id", "n", no_base, "step")]
+        values += [states.select(F.col("prefix").alias("id"), "n", no_base, F.col("backoff").alias("step")), known.select("id", "n", no_base, (F.col("gain") - F.col("backoff")).alias("step"))]
+        shorter = next_words.join(known.select("id", "gain"), "id", "left").select("id", "n", (F.col("suffix_log_p") + F.coalesce("gain", F.lit(0.0))).alias("log_p"))
+        release_shuffles(texts.sparkSession)
     by_id = reduce(DataFrame.unionByName, values).groupBy("id").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.sum("step").alias("step"))
-    return SuffixTree(stored(by_id, "tree-values"), total, float(np.log(0.5 / spread)))
+    tree = SuffixTree(stored(by_id, "tree-values"), total, float(np.log(0.5 / spread)))
+    release_shuffles(texts.sparkSession)
+    return tree
 
 
 def _most_frequent(values: DataFrame, most: int) -> pa.Table:
