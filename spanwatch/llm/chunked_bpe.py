@@ -20,6 +20,7 @@ import hashlib
 import os
 import pickle
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -37,8 +38,10 @@ from spanwatch.sources.tables import read_table
 
 #: One position in 2**CHUNK_BITS ends a chunk.
 CHUNK_BITS = 11
-#: A task forgets its chunks when they hold more text than this.
-DICTIONARY_BYTES = 64 << 20
+#: A task forgets its chunks when they and their tokens take more memory than this.
+DICTIONARY_BYTES = 48 << 20
+#: Memory of a remembered chunk beside its text and its 4-byte tokens.
+CHUNK_OVERHEAD = 200
 #: The splitting rule of byte-level BPE vocabularies of this family.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 AGREEMENT = re.compile(rb"(?<=[!-~]) (?=[!-~])")
@@ -92,7 +95,7 @@ class Codec:
         ranks, self.special = pickle.loads(vocabulary)
         self.encoding = tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=self.special)
         self.token_bytes = {i: token for token, i in ranks.items()} | {i: token.encode() for token, i in self.special.items()}
-        self.seen: dict[bytes, list[int]] = {}
+        self.seen: dict[bytes, array] = {}
         self.held = 0
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -101,17 +104,17 @@ class Codec:
             return self.encoding.encode(text, allowed_special="all")
         return self.encoding.encode_ordinary(text)
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def encode(self, text: str) -> array:
+        ids = array("i")
         for piece, reusable in pieces(text.encode()):
             known = self.seen.get(piece)
             if known is None:
-                known = self.encode_piece(piece)
+                known = array("i", self.encode_piece(piece))
                 if reusable:
                     if self.held > DICTIONARY_BYTES:
                         self.seen, self.held = {}, 0
                     self.seen[piece] = known
-                    self.held += len(piece)
+                    self.held += len(piece) + 4 * len(known) + CHUNK_OVERHEAD
             ids += known
         return ids
 
@@ -136,7 +139,7 @@ def smallest_chunk(texts: pd.Series) -> pd.Series:
     return texts.map(smallest)
 
 
-def map_encoded(docs: DataFrame, tokenizer_file: str, schema: str, describe: Callable[[Codec, list[int]], tuple]) -> DataFrame:
+def map_encoded(docs: DataFrame, tokenizer_file: str, schema: str, describe: Callable[[Codec, array], tuple]) -> DataFrame:
     """Encode every text and return doc_id with what ``describe`` makes of its tokens, as ``schema`` says."""
     shipped = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))  # as large as the tokenizer file
     together = docs.select("doc_id", text_or_empty().alias("text")).withColumn("chunk", F.pandas_udf(smallest_chunk, "long")("text")).hint("rebalance", "chunk")
@@ -155,7 +158,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Special tokens written out in a text become those tokens; none are added.  A
     missing or empty text has no tokens.  Other columns of ``docs`` play no part.
     """
-    return map_encoded(docs, tokenizer_file, "token_ids array<int>", lambda _, ids: (ids,))
+    return map_encoded(docs, tokenizer_file, "token_ids array<int>", lambda _, ids: (ids.tolist(),))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -170,7 +173,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.select("doc_id", decode("token_ids").alias("text"))
 
 
-def token_digests(own: Codec, ids: list[int]) -> tuple[int, str, str]:
+def token_digests(own: Codec, ids: array) -> tuple[int, str, str]:
     """Number of tokens, SHA-256 of the ids joined by commas, and SHA-256 of the text that they decode to."""
     return len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(own.decode(ids).encode()).hexdigest()
 

@@ -49,13 +49,18 @@ def unit_interval(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 11) * F.lit(2.0**-53)
 
 
+#: Rows that a task turns into Python objects at a time.
+ROWS_AT_ONCE = 500
+
+
 def map_rows(df: DataFrame, rows: Callable[[Iterator[list[tuple]]], Iterator[list[tuple]]], schema: str) -> DataFrame:
-    """Run ``rows`` over each partition; it takes and gives batches of rows as tuples."""
+    """Run ``rows`` over each partition; it takes and gives small batches of rows as tuples."""
     fields = StructType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for made in rows(list(zip(*(c.to_pylist() for c in b.columns), strict=True)) for b in batches):
+        parts = (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, len(b), ROWS_AT_ONCE))
+        for made in rows(list(zip(*(c.to_pylist() for c in part.columns), strict=True)) for part in parts):
             columns = zip(*made, strict=True) if made else [()] * len(arrow)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
 

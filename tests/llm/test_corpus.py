@@ -62,7 +62,7 @@ def test_pieces_meet_only_where_encodings_agree():
     for _ in range(30):
         text = "".join(RANDOM.choice(parts) for _ in range(4000))
         assert b"".join(p for p, _ in chunked_bpe.pieces(text.encode())) == text.encode()
-        assert codec.encode(text) == own.encode(text, add_special_tokens=False).ids
+        assert codec.encode(text).tolist() == own.encode(text, add_special_tokens=False).ids
 
 
 def test_fingerprints_compare_each_document_with_the_next(odd_docs, no_docs, spark):
