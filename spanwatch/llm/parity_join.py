@@ -182,11 +182,15 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
 
 
 def _between_components(rare: DataFrame, links: DataFrame) -> DataFrame:
-    """(key, doc_id, component) of the shingles that sets of several components share."""
+    """(key, doc_id, component) of the shingles that sets of several components share.
+
+    Of the shingles that exactly the same sets share, as those of a quoted passage, one stays.
+    """
     found = connected_components(links).withColumnRenamed("node", "doc_id")
     placed = rare.join(found, "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-    return placed.join(several, "key")
+    same_sets = [F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"sets_{i}") for i in range(2)]]
+    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), *same_sets).filter("low < high")
+    return placed.join(several.groupBy("n", "sets_0", "sets_1").agg(F.min("key").alias("key")).select("key"), "key")
 
 
 def _some_partners(placed: DataFrame, classes: DataFrame) -> DataFrame:
