@@ -45,7 +45,7 @@ PRICE = 1.5
 #: Taken off each count of a known next word.
 DISCOUNT = 0.8
 #: N-grams that each task looks up by itself, at most; 24 bytes each.
-SHORT_LIST = 1 << 18
+SHORT_LIST = 1 << 20
 
 SPLITTER = Splitter(b" \t\n\v\f\r")
 
@@ -99,7 +99,9 @@ def grow_tree(texts: DataFrame, depth: int = DEPTH, occurrences: int = OCCURRENC
         known = stored(of_states.select("id", "n", (own - F.col("suffix_log_p")).alias("gain"), "backoff"), f"known-words-{length - 1}")
         no_base = F.lit(None).cast("double").alias("base")
         values += [states.select(F.col("prefix").alias("id"), "n", no_base, F.col("backoff").alias("step")), known.select("id", "n", no_base, (F.col("gain") - F.col("backoff")).alias("step"))]
-        shorter = next_words.join(known.select("id", "gain"), "id", "left").select("id", "n", (F.col("suffix_log_p") + F.coalesce("gain", F.lit(0.0))).alias("log_p"))
+        if length <= depth:  # the next length builds on all of them
+            shorter = next_words.join(known.select("id", "gain"), "id", "left").select("id", "n", (F.col("suffix_log_p") + F.coalesce("gain", F.lit(0.0))).alias("log_p"))
+            shorter = stored(shorter, f"placed-words-{length - 1}")
         release_shuffles(texts.sparkSession)
     by_id = reduce(DataFrame.unionByName, values).groupBy("id").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.sum("step").alias("step"))
     tree = SuffixTree(stored(by_id, "tree-values"), total, float(np.log(0.5 / spread)))
