@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwatch import config
@@ -10,49 +10,90 @@ from spanwatch.operators import isolation_forest
 from spanwatch.operators.quantiles import exact_quantiles
 from spanwatch.plans import monitoring, raster
 from spanwatch.sources.sinks import write_table
+from spanwatch.sources.tables import is_stored
 from spanwatch.workspace import materialize, output_path
 
 KEY = "bridge_id"
 FEATURES = monitoring.ALIGNED_FEATURES
 
 
-def flag_outliers(
-    scored: DataFrame,
-    contamination: float = config.CONTAMINATION,
-    cut: float = config.OUTLIER_SCORE_CUT,
-    min_rows: int = config.MIN_OUTLIER_ROWS,
-) -> DataFrame:
-    """Min-max the raw scores per bridge and flag the top share or scores at or above ``cut``.
-
-    ``anomaly_score`` is 0 when a bridge's scores are all equal; a row is an
-    outlier when its score is strictly above the bridge's ``1 - contamination``
-    quantile (linear interpolation) or at least ``cut``.  Bridges with fewer
-    than ``min_rows`` rows get 0 and 0.
-    """
+def score_ranges(scored: DataFrame, contamination: float = config.CONTAMINATION) -> DataFrame:
+    """Per bridge: rows, range of raw scores, and the ``1 - contamination`` quantile of the scores within that range."""
     stats = scored.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("raw_score").alias("_lo"), F.max("raw_score").alias("_hi")
+        F.count(F.lit(1)).alias("rows"), F.min("raw_score").alias("raw_score_min"), F.max("raw_score").alias("raw_score_max")
     )
-    s = scored.join(stats, KEY)
-    norm = F.when(F.col("_hi") > F.col("_lo"), (F.col("raw_score") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))).otherwise(F.lit(0.0))
-    s = s.withColumn("anomaly_score", F.when(F.col("_n") < min_rows, F.lit(0.0)).otherwise(norm))
-    q = exact_quantiles(s, [KEY], "anomaly_score", {"_q": 1.0 - contamination}).select(KEY, "_q")
-    s = s.join(q, KEY, "left")
-    flag = (F.col("anomaly_score") > F.col("_q")) | (F.col("anomaly_score") >= F.lit(cut))
-    s = s.withColumn("anomaly", F.when(F.col("_n") < min_rows, F.lit(0)).otherwise(F.coalesce(flag.cast("int"), F.lit(0))))
-    return s.drop("_n", "_lo", "_hi", "_q", "raw_score")
-
-
-def detect(aligned: DataFrame, n_trees: int = 100, sample: int = 256, seed: int = config.SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(scores, forest table, scaler table with each bridge's raw score range) for an aligned frame."""
-    scaled = monitoring.standardize(aligned, FEATURES)
-    scaler = aligned.groupBy(KEY).agg(
-        *[F.avg(c).alias(f"{c}__mean") for c in FEATURES], *[F.stddev_pop(c).alias(f"{c}__sd") for c in FEATURES]
+    placed = scored.select(KEY, "raw_score").join(stats, KEY).withColumn("_s", _in_range())
+    return stats.join(exact_quantiles(placed, [KEY], "_s", {"score_cut": 1.0 - contamination}).select(KEY, "score_cut"), KEY, "left")
+
+
+def _in_range() -> Column:
+    low, high = F.col("raw_score_min"), F.col("raw_score_max")
+    return F.when(high > low, (F.col("raw_score") - low) / (high - low)).when(low.isNotNull(), F.lit(0.0))
+
+
+def judge(scored: DataFrame, ranges: DataFrame, cut: float = config.OUTLIER_SCORE_CUT, min_rows: int = config.MIN_OUTLIER_ROWS) -> DataFrame:
+    """Replace ``raw_score`` by ``anomaly_score``, its place in the bridge's range, and ``anomaly``.
+
+    A row is an outlier when its score is strictly above the bridge's quantile or at
+    least ``cut``.  Bridges whose range comes from fewer than ``min_rows`` rows get 0
+    and 0, bridges without a range null and 0.
+    """
+    few = F.col("rows") < min_rows
+    flag = (F.col("anomaly_score") > F.col("score_cut")) | (F.col("anomaly_score") >= F.lit(cut))
+    out = scored.join(ranges.select(KEY, "rows", "raw_score_min", "raw_score_max", "score_cut"), KEY, "left")
+    out = out.withColumn("anomaly_score", F.when(few, F.lit(0.0)).otherwise(_in_range()))
+    out = out.withColumn("anomaly", F.when(few, F.lit(0)).otherwise(F.coalesce(flag.cast("int"), F.lit(0))))
+    return out.drop("rows", "raw_score_min", "raw_score_max", "score_cut", "raw_score")
+
+
+def flag_outliers(scored: DataFrame, contamination: float = config.CONTAMINATION) -> DataFrame:
+    """Judge raw scores by their own ranges."""
+    return judge(scored, score_ranges(scored, contamination))
+
+
+def scaled_by(aligned: DataFrame, scaler: DataFrame) -> DataFrame:
+    """The features in deviations from the scaler's means; features that were constant keep their distance from the mean."""
+    deviation = {c: (F.col(c) - F.col(f"{c}__mean")) / F.when(F.col(f"{c}__sd") > 0, F.col(f"{c}__sd")).otherwise(1.0) for c in FEATURES}
+    return aligned.join(scaler, KEY).select(KEY, "fix_id", "timestamp", *[e.alias(c) for c, e in deviation.items()])
+
+
+def detect(
+    aligned: DataFrame, n_trees: int = 100, sample: int = 256, seed: int = config.SEED, contamination: float = config.CONTAMINATION
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(scores, forest table, scaler table with each bridge's score range and cut) for an aligned frame."""
+    scaler = materialize(
+        aligned.groupBy(KEY).agg(*[F.avg(c).alias(f"{c}__mean") for c in FEATURES], *[F.stddev_pop(c).alias(f"{c}__sd") for c in FEATURES])
     )
+    scaled = scaled_by(aligned, scaler)
     forest = materialize(isolation_forest.fit(scaled, [KEY], FEATURES, "fix_id", n_trees, sample, seed=seed))
     raw = materialize(isolation_forest.score(scaled, forest, [KEY], FEATURES, "fix_id").select(KEY, "fix_id", "raw_score"))
-    scaler = scaler.join(raw.groupBy(KEY).agg(F.min("raw_score").alias("raw_score_min"), F.max("raw_score").alias("raw_score_max")), KEY, "left")
-    scored = flag_outliers(aligned.join(raw, [KEY, "fix_id"]))
-    return scored.select(*aligned.columns, "anomaly_score", "anomaly"), forest, scaler
+    ranges = materialize(score_ranges(raw, contamination))
+    scored = judge(aligned.join(raw, [KEY, "fix_id"]), ranges)
+    return scored.select(*aligned.columns, "anomaly_score", "anomaly"), forest, scaler.join(ranges, KEY, "left")
+
+
+def score_with(aligned: DataFrame, forest: DataFrame, scaler: DataFrame) -> DataFrame:
+    """Scores and flags of an aligned frame by a stored model; nothing is fitted."""
+    known = scaled_by(aligned, scaler)  # the join leaves out bridges that the model doesn't know
+    raw = isolation_forest.score(known, forest, [KEY], FEATURES, "fix_id").select(KEY, "fix_id", "raw_score")
+    return judge(aligned.select(KEY, "fix_id", "timestamp").join(raw, [KEY, "fix_id"], "left"), scaler)
+
+
+def outlier_batch_scoring(spark: SparkSession, tables: str, out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Job: score every fix with the stored outlier model, on the scale of the run that trained it.
+
+    Scores of new rows may fall outside 0 to 1.  A model is trained from the tables
+    first if none is stored in ``model_dir``, by default the folder of this run.
+    """
+    model_dir = model_dir or output_path(spark, "outlier_model")
+    if not is_stored(spark, f"{model_dir}/features"):
+        outlier_detection(spark, tables)
+    names = [r.feature for r in spark.read.parquet(f"{model_dir}/features").collect()]
+    if sorted(names) != sorted(FEATURES):
+        raise ValueError(f"the model in {model_dir} was trained on other features: {', '.join(sorted(set(names) ^ set(FEATURES)))}")
+    forest, scaler = (spark.read.parquet(f"{model_dir}/{part}") for part in ("forest", "scaler"))
+    scores = score_with(materialize(monitoring.aligned_training_frame(spark, tables)), forest, scaler)
+    return write_table(scores.select(KEY, "fix_id", "timestamp", "anomaly_score", "anomaly"), output_path(spark, "outlier_batch_scores", out_dir))
 
 
 def outlier_detection(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
