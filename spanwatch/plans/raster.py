@@ -221,12 +221,14 @@ def overlay_rgb() -> Column:
 
 
 def raster_change_detection(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Job: compare each frame with its bridge's first frame (name order) and report the changed share.
+    """Job: compare each frame with its bridge's first frame (name order) and report the changed share."""
+    return detect_changes(read_table(spark, tables, "radar_frames"), out_dir)
 
-    Writes the unusable-file list, per-frame mask and overlay arrays
-    (partitioned by bridge) and the frame metadata table, which is returned.
-    """
-    files = frame_files(read_table(spark, tables, "radar_frames"))
+
+def detect_changes(raw: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write the unusable-file list, per-frame mask and overlay arrays by bridge, and the frame metadata, which is returned."""
+    spark = raw.sparkSession
+    files = frame_files(raw)
     write_table(validation(files), output_path(spark, "radar_quarantine", out_dir))
     frames = materialize(change_frames(files, name_order()))
     products = frames.select(KEY, "file_name", "height", "width", "mask", overlay_rgb().alias("overlay_rgb"))

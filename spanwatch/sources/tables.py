@@ -67,11 +67,11 @@ def read_series_csv(
 ) -> DataFrame:
     """Read a header CSV series: columns by name, the time column parsed strictly.
 
-    Every column is read as text and cast by name (a supplied schema would bind
-    by position).  A time value that does not parse stops the job, as in ANSI
+    ``path`` can be a folder with any number of files at any depth.  Every column is
+    read as text and cast by name (a supplied schema would bind by position).  A time value that does not parse stops the job, as in ANSI
     mode; ``numeric`` columns become doubles, with unparseable text as null.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("recursiveFileLookup", True).csv(path)
     require_columns(raw, table, required)
     cols = []
     for c in raw.columns:
