@@ -57,9 +57,15 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``values`` has id, n, base (for single words) and step by n-gram; the rest are facts of the training texts."""
+    """``values`` has id, n, base (for single words) and step by n-gram; the rest are facts of the training texts.
+
+    The filters tell which words occurred, which contexts are states and which n-grams end in a word that their state knows.
+    """
 
     values: DataFrame
+    words: IdFilter
+    states: IdFilter
+    known: IdFilter
     train_tokens: int
     unknown: float
 
@@ -87,6 +93,7 @@ def grow_tree(texts: DataFrame, depth: int = DEPTH, occurrences: int = OCCURRENC
     spread = total + 0.5 * (different + 1)
     shorter = words.withColumn("log_p", F.log((F.col("n") + 0.5) / spread))
     values = [shorter.select("id", "n", F.col("log_p").alias("base"), F.lit(0.0).alias("step"))]
+    all_states, all_known = [], []
     for length in range(2, depth + 2):
         often = shorter.filter(F.col("n") >= again)
         counted = count_ngrams(texts, tokens, length, IdFilter.of(shorter.filter(F.col("n") >= occurrences)), IdFilter.of(often)).filter(F.col("n") >= again)
@@ -99,12 +106,15 @@ def grow_tree(texts: DataFrame, depth: int = DEPTH, occurrences: int = OCCURRENC
         known = stored(of_states.select("id", "n", (own - F.col("suffix_log_p")).alias("gain"), "backoff"), f"known-words-{length - 1}")
         no_base = F.lit(None).cast("double").alias("base")
         values += [states.select(F.col("prefix").alias("id"), "n", no_base, F.col("backoff").alias("step")), known.select("id", "n", no_base, (F.col("gain") - F.col("backoff")).alias("step"))]
+        all_states.append(states.select(F.col("prefix").alias("id")))
+        all_known.append(known.select("id"))
         if length <= depth:  # the next length builds on all of them
             shorter = next_words.join(known.select("id", "gain"), "id", "left").select("id", "n", (F.col("suffix_log_p") + F.coalesce("gain", F.lit(0.0))).alias("log_p"))
             shorter = stored(shorter, f"placed-words-{length - 1}")
         release_shuffles(texts.sparkSession)
     by_id = reduce(DataFrame.unionByName, values).groupBy("id").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.sum("step").alias("step"))
-    tree = SuffixTree(stored(by_id, "tree-values"), total, float(np.log(0.5 / spread)))
+    filters = [IdFilter.of(ids) for ids in (words.select("id"), reduce(DataFrame.unionByName, all_states), reduce(DataFrame.unionByName, all_known))]
+    tree = SuffixTree(stored(by_id, "tree-values"), *filters, total, float(np.log(0.5 / spread)))
     release_shuffles(texts.sparkSession)
     return tree
 
@@ -129,18 +139,19 @@ def score_texts(docs: DataFrame, tree: SuffixTree, depth: int = DEPTH, short_lis
     ids = short["id"].to_numpy().view(np.uint64)
     order = np.argsort(ids)
     table = (ids[order], *(short[c].to_numpy().astype(np.float64)[order] for c in ("base", "step")))
-    shipped = docs.sparkSession.sparkContext.broadcast((table, IdFilter.of(tree.values)))  # both of bounded size
+    shipped = docs.sparkSession.sparkContext.broadcast((table, tree.words, tree.states, tree.known))  # all of bounded size
     found = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_listed", pa.int64()), ("base", pa.float64()), ("step", pa.float64()), ("others", pa.list_(pa.int64()))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (ids, base, step), known = shipped.value
+        (ids, base, step), seen, states, known = shipped.value
         for batch, data, offsets in text_slices(batches):
             texts = len(batch)
             words = tokens(data, offsets)
             steps, others = np.zeros(texts), []
             for length, (at, prefix, suffix) in enumerate(words.ngrams(np.zeros(texts, np.uint64), depth + 1), 1):
                 wanted = joined_ids(prefix, suffix)
-                some = known.may_hold(wanted)
+                some = seen.may_hold(wanted) if length == 1 else states.may_hold(prefix) & known.may_hold(wanted)
+                some |= states.may_hold(wanted)
                 wanted, text_of = wanted[some], words.text_of[at[some]]
                 place = np.searchsorted(ids, wanted)
                 listed = np.zeros(len(wanted), bool)
@@ -158,6 +169,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, depth: int = DEPTH, short_lis
     texts = docs.select(text_or_empty().alias("text"), F.col("doc_id").cast("long"))
     begun = texts.mapInArrow(score, "doc_id long, n_tokens long, n_listed long, base double, step double, others array<long>")
     begun = stored(begun.withColumn("row", F.monotonically_increasing_id()), "begun-scores")
+    release_shuffles(docs.sparkSession)
     others = begun.select("row", F.explode("others").alias("id")).join(tree.values, "id")
     rest = others.groupBy("row").agg(F.count("base").alias("n_rest"), F.sum("base").alias("base_rest"), F.sum("step").alias("step_rest"))
 
