@@ -76,11 +76,6 @@ def cyclic(value: Column, period: float) -> tuple[Column, Column]:
     return F.sin(angle), F.cos(angle)
 
 
-def minmax(value: Column, lo: Column, hi: Column, eps: float = 1e-9) -> Column:
-    """``(v - min) / (max - min + eps)``."""
-    return (value - lo) / (hi - lo + F.lit(eps))
-
-
 def frame_stamp(ts: str | Column, index: str | Column) -> Column:
     """Name stem of a stored frame: its time as ``yyyyMMdd_HHmmss``, or ``idx_`` and a 4-digit index."""
     by_time = F.date_format(col(ts), "yyyyMMdd_HHmmss")

@@ -20,14 +20,3 @@ def first_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols:
     return df.groupBy(*keys).agg(first.alias("_first")).select(
         *keys, *[F.col("_first")[c].alias(f"first_{c}") for c in cols]
     )
-
-
-def with_key_stats(df: DataFrame, keys: Sequence[str], stats: dict[str, Column]) -> DataFrame:
-    """Add per-key aggregates ``stats`` (name to aggregate expression) to every row."""
-    agg = df.groupBy(*keys).agg(*[e.alias(n) for n, e in stats.items()])
-    return df.join(agg, list(keys), "left")
-
-
-def minmax_scale(value: Column, lo: Column, hi: Column, eps: float = 1e-9) -> Column:
-    """``(v - min)/(max - min + eps)``; a constant group gives 0."""
-    return (value - lo) / (hi - lo + F.lit(eps))

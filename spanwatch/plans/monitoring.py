@@ -277,20 +277,6 @@ def align_features(fused: DataFrame, sensors: DataFrame | None, gnss: DataFrame
     return interpolate_linear(s, ALIGNED_FEATURES).finish().select(KEY, "fix_id", "timestamp", *ALIGNED_FEATURES)
 
 
-def monitoring_inputs(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
-    """The per-source frames of the monitoring jobs, computed lazily from the raw tables."""
-    gnss = gnss_analysis_frame(read_table(spark, tables, "gnss_positions"))
-    insar_norm = insar_normalized(insar_observations(read_table(spark, tables, "insar_series")))
-    sensors = sensor_features_frame(sensor_readings(read_table(spark, tables, "sensor_readings")))
-    return {
-        "gnss_analysis": gnss,
-        "insar_normalized": insar_norm,
-        "insar_analysis": insar_flags(insar_norm),
-        "sensor_features": sensors,
-        "fused": fuse(gnss, insar_norm),
-    }
-
-
 def aligned_training_frame(spark: SparkSession, tables: str) -> DataFrame:
     """Query: the aligned, gap-filled feature frame of every fused GNSS fix.
 

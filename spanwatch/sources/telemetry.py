@@ -94,11 +94,6 @@ def split_telemetry(raw: DataFrame, dedupe: bool = True) -> tuple[DataFrame, Dat
     return clean, quarantine
 
 
-def clean_telemetry(raw: DataFrame) -> DataFrame:
-    """Clean records: one per record_id with a bridge and a real event time."""
-    return split_telemetry(raw)[0]
-
-
 def stand_in_scores(clean: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Risk scores taken from the provider's anomaly score (0 when missing).
 
