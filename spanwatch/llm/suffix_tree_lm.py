@@ -35,7 +35,7 @@ from spanwatch.llm.ngrams import IdFilter, Splitter, Words, count_ngrams, joined
 from spanwatch.sources.tables import read_table
 
 #: Words in the longest context.
-DEPTH = 2
+DEPTH = 3
 #: Occurrences of a context before it can become a state.
 OCCURRENCES = 4
 #: Occurrences of a word after a context before the state knows it.
