@@ -15,6 +15,7 @@ may let others pass, which joins then remove, but stops none of interest.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -165,6 +166,14 @@ class IdFilter:
     def __init__(self, bits: np.ndarray):
         self.bits = bits
 
+    def __reduce__(self) -> tuple:
+        """Travel compressed: every executor keeps a copy on its disk, and a sparse map is mostly zeros."""
+        return IdFilter._unpacked, (zlib.compress(self.bits, 1),)
+
+    @classmethod
+    def _unpacked(cls, packed: bytes) -> IdFilter:
+        return cls(np.frombuffer(zlib.decompress(packed), np.uint64))
+
     def may_hold(self, ids: np.ndarray) -> np.ndarray:
         at = ids >> np.uint64(64 - FILTER_BITS)
         return (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -198,13 +207,16 @@ COUNTS = pa.schema([(name, pa.int64()) for name in ("prefix", "suffix", "n")])
 
 
 def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """The counts of the gathered n-grams, ordered by prefix, as repeated prefixes take little room in compressed shuffle files."""
     prefix, suffix = (np.concatenate(c) for c in zip(*parts, strict=True))
     ids = joined_ids(prefix, suffix)
     order = np.argsort(ids)
     ids = ids[order]
     first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-    one = order[first]
-    yield from arrow_rows(COUNTS, prefix[one].view(np.int64), suffix[one].view(np.int64), np.diff(first, append=len(ids)))
+    one, n = order[first], np.diff(first, append=len(ids))
+    by_prefix = np.argsort(prefix[one])
+    one, n = one[by_prefix], n[by_prefix]
+    yield from arrow_rows(COUNTS, prefix[one].view(np.int64), suffix[one].view(np.int64), n)
 
 
 def count_ngrams(

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanwatch.llm.common import release_shuffles, stored, text_or_empty
+from spanwatch.llm.common import discard, release_shuffles, stored, text_or_empty
 from spanwatch.llm.ngrams import IdFilter, Splitter, Words, count_ngrams, joined_ids, ngram_id, text_slices
 from spanwatch.sources.tables import read_table
 
@@ -93,12 +93,13 @@ def grow_tree(texts: DataFrame, depth: int = DEPTH, occurrences: int = OCCURRENC
     spread = total + 0.5 * (different + 1)
     shorter = words.withColumn("log_p", F.log((F.col("n") + 0.5) / spread))
     values = [shorter.select("id", "n", F.col("log_p").alias("base"), F.lit(0.0).alias("step"))]
-    all_states, all_known = [], []
+    parts, all_states, all_known = [words], [], []
     for length in range(2, depth + 2):
         often = shorter.filter(F.col("n") >= again)
         counted = count_ngrams(texts, tokens, length, IdFilter.of(shorter.filter(F.col("n") >= occurrences)), IdFilter.of(often)).filter(F.col("n") >= again)
         suffixes = often.select(F.col("id").alias("suffix"), F.col("log_p").alias("suffix_log_p"))
         next_words = stored(counted.join(suffixes, "suffix").select("prefix", ngram_id("prefix", "suffix").alias("id"), "n", "suffix_log_p"), f"next-words-{length - 1}")
+        release_shuffles(texts.sparkSession)
         states = stored(_contexts(next_words, shorter, occurrences, price, discount), f"states-{length - 1}")
         release_shuffles(texts.sparkSession)
         of_states = next_words.filter(IdFilter.of(states.select(F.col("prefix").alias("id"))).holds("prefix", texts.sparkSession)).join(states.withColumnRenamed("n", "context_n"), "prefix")
@@ -106,15 +107,19 @@ def grow_tree(texts: DataFrame, depth: int = DEPTH, occurrences: int = OCCURRENC
         known = stored(of_states.select("id", "n", (own - F.col("suffix_log_p")).alias("gain"), "backoff"), f"known-words-{length - 1}")
         no_base = F.lit(None).cast("double").alias("base")
         values += [states.select(F.col("prefix").alias("id"), "n", no_base, F.col("backoff").alias("step")), known.select("id", "n", no_base, (F.col("gain") - F.col("backoff")).alias("step"))]
+        parts += [states, known]
         all_states.append(states.select(F.col("prefix").alias("id")))
         all_known.append(known.select("id"))
+        done = [next_words, shorter] if length > 2 else [next_words]
         if length <= depth:  # the next length builds on all of them
-            shorter = next_words.join(known.select("id", "gain"), "id", "left").select("id", "n", (F.col("suffix_log_p") + F.coalesce("gain", F.lit(0.0))).alias("log_p"))
-            shorter = stored(shorter, f"placed-words-{length - 1}")
+            placed = next_words.join(known.select("id", "gain"), "id", "left").select("id", "n", (F.col("suffix_log_p") + F.coalesce("gain", F.lit(0.0))).alias("log_p"))
+            shorter = stored(placed, f"placed-words-{length - 1}")
+        discard(*done)
         release_shuffles(texts.sparkSession)
     by_id = reduce(DataFrame.unionByName, values).groupBy("id").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.sum("step").alias("step"))
     filters = [IdFilter.of(ids) for ids in (words.select("id"), reduce(DataFrame.unionByName, all_states), reduce(DataFrame.unionByName, all_known))]
     tree = SuffixTree(stored(by_id, "tree-values"), *filters, total, float(np.log(0.5 / spread)))
+    discard(*parts)
     release_shuffles(texts.sparkSession)
     return tree
 
@@ -169,6 +174,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, depth: int = DEPTH, short_lis
     texts = docs.select(text_or_empty().alias("text"), F.col("doc_id").cast("long"))
     begun = texts.mapInArrow(score, "doc_id long, n_tokens long, n_listed long, base double, step double, others array<long>")
     begun = stored(begun.withColumn("row", F.monotonically_increasing_id()), "begun-scores")
+    shipped.destroy()
     release_shuffles(docs.sparkSession)
     others = begun.select("row", F.explode("others").alias("id")).join(tree.values, "id")
     rest = others.groupBy("row").agg(F.count("base").alias("n_rest"), F.sum("base").alias("base_rest"), F.sum("step").alias("step_rest"))
