@@ -46,6 +46,8 @@ PRICE = 1.5
 DISCOUNT = 0.8
 #: N-grams that each task looks up by itself, at most; 24 bytes each.
 SHORT_LIST = 1 << 20
+#: All other n-grams are looked up in this many joins, one after the other, so that only one of them needs disk at a time.
+SLICES = 4
 
 SPLITTER = Splitter(b" \t\n\v\f\r")
 
@@ -145,7 +147,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, depth: int = DEPTH, short_lis
     order = np.argsort(ids)
     table = (ids[order], *(short[c].to_numpy().astype(np.float64)[order] for c in ("base", "step")))
     shipped = docs.sparkSession.sparkContext.broadcast((table, tree.words, tree.states, tree.known))  # all of bounded size
-    found = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_listed", pa.int64()), ("base", pa.float64()), ("step", pa.float64()), ("others", pa.list_(pa.int64()))])
+    found = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_listed", pa.int64()), ("base", pa.float64()), ("step", pa.float64())] + [(f"others_{i}", pa.list_(pa.int64())) for i in range(SLICES)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (ids, base, step), seen, states, known = shipped.value
@@ -166,18 +168,29 @@ def score_texts(docs: DataFrame, tree: SuffixTree, depth: int = DEPTH, short_lis
                     n_listed, bases = np.bincount(text_of[listed], minlength=texts), np.bincount(text_of[listed], base[place[listed]], texts)
                 others.append((text_of[~listed], wanted[~listed]))
             text_of, wanted = (np.concatenate(c) for c in zip(*others, strict=True))
-            ends = np.concatenate([[0], np.bincount(text_of, minlength=texts).cumsum()])
-            left = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(wanted[np.argsort(text_of, kind="stable")].view(np.int64)))
+            by_text = np.argsort(text_of, kind="stable")
+            text_of, wanted = text_of[by_text], wanted[by_text]
+            slice_of, left = wanted % np.uint64(SLICES), []
+            for i in range(SLICES):
+                here = slice_of == i
+                ends = np.concatenate([[0], np.bincount(text_of[here], minlength=texts).cumsum()])
+                left.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(wanted[here].view(np.int64))))
             made = [np.bincount(words.text_of, minlength=texts), n_listed, bases, steps]
-            yield pa.RecordBatch.from_arrays([batch.column(1), *map(pa.array, made), left], schema=found)
+            yield pa.RecordBatch.from_arrays([batch.column(1), *map(pa.array, made), *left], schema=found)
 
     texts = docs.select(text_or_empty().alias("text"), F.col("doc_id").cast("long"))
-    begun = texts.mapInArrow(score, "doc_id long, n_tokens long, n_listed long, base double, step double, others array<long>")
+    lists = ", ".join(f"others_{i} array<long>" for i in range(SLICES))
+    begun = texts.mapInArrow(score, f"doc_id long, n_tokens long, n_listed long, base double, step double, {lists}")
     begun = stored(begun.withColumn("row", F.monotonically_increasing_id()), "begun-scores")
     shipped.destroy()
     release_shuffles(docs.sparkSession)
-    others = begun.select("row", F.explode("others").alias("id")).join(tree.values, "id")
-    rest = others.groupBy("row").agg(F.count("base").alias("n_rest"), F.sum("base").alias("base_rest"), F.sum("step").alias("step_rest"))
+    sums = []
+    for i in range(SLICES):
+        values = tree.values.filter(F.pmod("id", F.lit(SLICES)) == i).select("id", "base", "step")
+        others = begun.select("row", F.explode(f"others_{i}").alias("id")).join(values.hint("shuffle_hash"), "id")
+        sums.append(stored(others.groupBy("row").agg(F.count("base").alias("n_rest"), F.sum("base").alias("base_rest"), F.sum("step").alias("step_rest")), f"other-scores-{i}"))
+        release_shuffles(docs.sparkSession)
+    rest = reduce(DataFrame.unionByName, sums).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_rest", "base_rest", "step_rest")])
 
     def both(one: str, other: str) -> Column:
         return F.col(one) + F.coalesce(F.col(other), F.lit(0))
