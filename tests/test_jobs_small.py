@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from datetime import datetime, timedelta
 
@@ -86,6 +87,13 @@ def test_isolation_forest_ranks_planted_outliers_first(spark):
     assert all(0 < v <= 1 for v in a.values())
 
 
+def test_isolation_forest_never_broadcasts_the_drawn_positions(spark):
+    df = spark.range(900).select((F.col("id") % 3).cast("string").alias("k"), "id", F.sin("id").alias("f1"), F.cos("id").alias("f2"))
+    forest = isolation_forest.fit(df, ["k"], ["f1", "f2"], "id", n_trees=5)
+    assert {r.psi for r in forest.collect()} == {256}
+    joins = re.findall(r"(\w+Join) \[k#\d+, _pos#\d+L", forest._jdf.queryExecution().executedPlan().toString())
+    assert joins and set(joins) == {"SortMergeJoin"}
+
 
 def test_full_run_flags_null_the_skipped_halves(spark):
     from spanwatch.plans import runs
