@@ -162,3 +162,11 @@ def test_history_features_match_pandas(spark):
             a = m[f"{c}_{k}_want"].to_numpy(dtype=float)
             b = m[f"{c}_{k}"].to_numpy(dtype=float)
             assert np.allclose(a, b, equal_nan=True, rtol=1e-9, atol=1e-9), (c, k)
+
+
+def test_short_keys_are_not_counted_by_time_bucket(spark):
+    df = spark.createDataFrame([("a", i, ts(i), float(i)) for i in range(20)], "k string, id long, t timestamp_ntz, v double")
+    s = Series(df, ["k"], ["t", "id"], ts="t", lookback=2)
+    assert s.long_keys is None
+    plan = forward_fill(s, {"ff": "v"}).df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
