@@ -164,6 +164,27 @@ def test_history_features_match_pandas(spark):
             assert np.allclose(a, b, equal_nan=True, rtol=1e-9, atol=1e-9), (c, k)
 
 
+def test_ewma_of_many_keys_of_which_few_are_long(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for key, n in [("hot", 300), ("warm", 90), *((f"k{i}", 1 + i % 30) for i in range(60))]:
+        rows += [(key, i, ts(i / 24), None if rng.random() < 0.3 else float(rng.normal())) for i in range(n)]
+    df = spark.createDataFrame(rows, "k string, id long, t timestamp_ntz, v double").repartition(5)
+    s = Series(df, ["k"], ["t", "id"], ts="t")
+    assert sorted(r.k for r in s.long_keys.collect()) == ["hot", "warm"]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 13)  # series go on from batch to batch
+    try:
+        got = ewma(s, ["v"], carry=["id"]).toPandas()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert len(got) == len(rows)
+    for key, g in pd.DataFrame(rows, columns=["k", "id", "t", "v"]).groupby("k"):
+        have = got[got.k == key].sort_values("id")["v_ewm_12"].to_numpy(dtype=float)
+        want = np.array(sequential_ewma(g["v"].astype(object).tolist()), dtype=float)
+        assert np.allclose(want, have, equal_nan=True), key
+
+
 def test_short_keys_are_not_counted_by_time_bucket(spark):
     df = spark.createDataFrame([("a", i, ts(i), float(i)) for i in range(20)], "k string, id long, t timestamp_ntz, v double")
     s = Series(df, ["k"], ["t", "id"], ts="t", lookback=2)
