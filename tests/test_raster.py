@@ -8,6 +8,7 @@ import re
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -149,3 +150,10 @@ def test_listing_and_validation_match_reference_sql(spark, out_dir, dataset, nam
     df = job(spark, folder) if name == "raster_file_listing" else job(spark, folder, f"{out_dir}/rv-{dataset}")
     ref = duck_views(folder).execute(load_sql(name)).fetchdf()
     assert_frames_match(spark_rows(df), ref, ["bridge_id", "file_name"])
+
+
+def test_grey_values_are_made_a_few_frames_at_a_time():
+    frames = pd.Series([bytes([i % 256, 0]) for i in range(1000)])
+    made = list(raster.grey_batches(iter([(frames, pd.Series([1] * 1000))])))
+    assert max(map(len, made)) <= raster.FRAMES_AT_ONCE
+    assert [g[0] for part in made for g in part] == [i % 256 / 255 for i in range(1000)]
