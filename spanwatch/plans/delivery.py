@@ -7,6 +7,7 @@ bridge or for all; what depends on it stays empty.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,8 @@ def run_delivery(spark: SparkSession, folder: str, out_dir: str | None = None) -
     that can't be decoded or differ in size.
     """
 
+    staging = output_path(spark, f"delivery_staging/{uuid.uuid4().hex}")
+
     def save(df: DataFrame, name: str) -> DataFrame:
         return write_table(df, output_path(spark, name, out_dir))
 
@@ -55,7 +58,8 @@ def run_delivery(spark: SparkSession, folder: str, out_dir: str | None = None) -
     def report(df: DataFrame, **measures) -> None:
         reports.append(df.groupBy(KEY).agg(*[m.alias(name) for name, m in measures.items()]))
 
-    raw = {source: read_series(spark, folder, source) for source in SERIES}
+    # Several jobs read each source, and opening its many small files takes long, so that is done once.
+    raw = {source: None if (rows := read_series(spark, folder, source)) is None else write_table(rows, f"{staging}/{source}") for source in SERIES}
     gnss = insar = sensors = None
     if raw["gnss"] is not None:
         gnss = save(monitoring.gnss_analysis_frame(raw["gnss"]), "gnss_analysis")
@@ -72,7 +76,7 @@ def run_delivery(spark: SparkSession, folder: str, out_dir: str | None = None) -
         save(monitoring.align_features(fused, sensors, gnss, insar), "aligned_training_frame")
         report(fused, peak_fused_mm=F.max(F.abs("fused_disp")))
     if is_stored(spark, radar := f"{folder.rstrip('/')}/radar"):
-        images = read_image_folder(spark, radar)
+        images = write_table(read_image_folder(spark, radar), f"{staging}/radar")
         report(images, image_frames=F.lit(None).cast("long"))  # bridges whose files are all unusable have a row too
         report(raster.detect_changes(images, out_dir), image_frames=F.count("*"), peak_mask_ratio=F.max("mask_ratio"))
     if not reports:
