@@ -41,6 +41,8 @@ PARITY_BITS = 512
 SHARED = 0.25
 #: Sets drawn for each shingle to compare others with, before all pairs that are left.
 DELEGATES = 12
+#: Lowest shared shingles of a set that are compared to tell whether a pair comes up for another shingle already.
+LOWEST = 16
 
 _POWERS = {}
 
@@ -203,11 +205,23 @@ def _some_partners(placed: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.select(F.col("doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
 
 
+def _partners_by_shingle(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of sets that share a shingle, are in different components and may be similar by size and parity.
+
+    Similar sets share many shingles.  A pair is left to a lower one if both sets have
+    that among their LOWEST, so nearly every pair comes once, and none is lost.
+    """
+    lowest = placed.groupBy("doc_id").agg(F.slice(F.array_sort(F.collect_set("key")), 1, LOWEST).alias("lowest"))
+    known = placed.join(classes.select("doc_id", "n_shingles", "parity").join(lowest, "doc_id"), "doc_id")
+    known = known.select("key", "doc_id", "component", "n_shingles", "parity", "lowest")
+    one, other = (known.toDF("key", side, f"component_{side}", f"n_{side}", f"parity_{side}", f"lowest_{side}") for side in "ab")
+    first = F.coalesce(F.array_min(F.array_intersect("lowest_a", "lowest_b")) >= one["key"], F.lit(True))
+    return one.join(other, (one["key"] == other["key"]) & (F.col("component_a") < F.col("component_b")) & _possible() & first).select("a", "b")
+
+
 def _all_partners(placed: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs of sets that share a shingle, are in different components and may be similar by size and parity."""
-    known = placed.join(classes.select("doc_id", "n_shingles", "parity"), "doc_id").select("key", "doc_id", "component", "n_shingles", "parity")
-    one, other = (known.toDF("key", side, f"component_{side}", f"n_{side}", f"parity_{side}") for side in "ab")
-    return one.join(other, (one["key"] == other["key"]) & (F.col("component_a") < F.col("component_b")) & _possible()).select("a", "b").distinct()
+    """All different pairs of sets that share a shingle and may link two components."""
+    return _partners_by_shingle(placed, classes).distinct()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:

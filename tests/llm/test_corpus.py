@@ -124,6 +124,13 @@ def test_near_duplicates_on_both_sides_of_a_band_edge_link(spark, seed):
     assert {(r.n_shingles, r.component_id) for r in parity_join.similar_documents(docs).collect()} == {(62, 1), (64, 1)}
 
 
+def test_sets_with_many_common_shingles_are_one_pair(spark):
+    shared = {1: range(40), 2: range(40), 3: range(39, 80), 4: range(100, 140)}
+    placed = spark.createDataFrame([(key, i, i) for i, keys in shared.items() for key in keys], "key long, doc_id long, component long")
+    classes = spark.createDataFrame([(i, 50, [0] * 8) for i in shared], "doc_id long, n_shingles long, parity array<long>")
+    assert sorted(map(tuple, parity_join._partners_by_shingle(placed, classes).collect())) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_parity_never_exceeds_the_difference():
     for _ in range(50):
         a, b = (parity_join.shingle_hashes(words(RANDOM.randrange(200), 30)) for _ in "ab")
