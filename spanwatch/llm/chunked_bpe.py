@@ -118,6 +118,17 @@ class Codec:
             ids += known
         return ids
 
+    def encode_batches(self, batches: Iterable[list[tuple]], describe: Callable[[Codec, array], tuple]) -> Iterator[list[tuple]]:
+        """doc_id and what ``describe`` makes of the tokens, for each doc_id and text.
+
+        The chunks are forgotten at the end: the worker goes on to other tasks, which need its memory.
+        """
+        try:
+            for batch in batches:
+                yield [(doc_id, *describe(self, self.encode(text))) for doc_id, text in batch]
+        finally:
+            self.seen, self.held = {}, 0
+
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode(errors="replace")
 
@@ -145,9 +156,7 @@ def map_encoded(docs: DataFrame, tokenizer_file: str, schema: str, describe: Cal
     together = docs.select("doc_id", text_or_empty().alias("text")).withColumn("chunk", F.pandas_udf(smallest_chunk, "long")("text")).hint("rebalance", "chunk")
 
     def encode(batches: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
-        own = codec(shipped.value)
-        for batch in batches:
-            yield [(doc_id, *describe(own, own.encode(text))) for doc_id, text in batch]
+        yield from codec(shipped.value).encode_batches(batches, describe)
 
     return map_rows(together.select("doc_id", "text"), encode, f"doc_id long, {schema}")
 

@@ -65,6 +65,14 @@ def test_pieces_meet_only_where_encodings_agree():
         assert codec.encode(text).tolist() == own.encode(text, add_special_tokens=False).ids
 
 
+def test_chunks_are_forgotten_after_a_task():
+    codec = chunked_bpe.Codec(chunked_bpe.read_vocabulary(tokenizer_file()))
+    remembered = []
+    found = list(codec.encode_batches([[(1, words(9000))]], lambda own, ids: (remembered.append(own.held), own.decode(ids))))
+    assert found[0][0][0] == 1 and remembered[0] > 0
+    assert not codec.seen and not codec.held
+
+
 def test_fingerprints_compare_each_document_with_the_next(odd_docs, no_docs, spark):
     docs = [(i, words(50 + 9 * i)) for i in range(90)]
     got = {r.doc_id: r for r in piecewise_hash.compare_neighbours(spark.createDataFrame(docs, "doc_id long, text string").repartition(7)).collect()}
