@@ -10,8 +10,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from spanwatch.operators import isolation_forest
-from spanwatch.plans import merge
+from spanwatch.plans import merge, telemetry
 from spanwatch.streaming import telemetry_streams as streams
+from tests.conftest import tables_dir
 
 T0 = datetime(2024, 3, 1)
 
@@ -102,3 +103,11 @@ def test_full_run_flags_null_the_skipped_halves(spark):
     row = runs.full_monitoring_run(spark, tables_dir("sf0.001"), skip_monitoring=True, skip_fleet=True).collect()
     assert len(row) == 1 and all(v is None for v in row[0].asDict().values())
     assert list(row[0].asDict()) == [n for n, _ in runs.MONITORING_COLUMNS + runs.FLEET_COLUMNS]
+
+
+def test_exported_views_share_one_ordered_series(spark, out_dir, monkeypatch):
+    ordered, plain = [], telemetry.telemetry_series
+    monkeypatch.setattr(telemetry, "telemetry_series", lambda *a, **k: ordered.append(a) or plain(*a, **k))
+    rows = telemetry.bridge_view_export(spark, tables_dir("sf0.001"), out_dir).collect()
+    assert len(ordered) == 1
+    assert rows and all(r.source_rows == r.gnss_rows == r.los_rows == r.sensor_rows > 0 for r in rows)
